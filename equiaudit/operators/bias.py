@@ -107,7 +107,7 @@ def parity_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int,
         F.min(ratio).alias("di"),
     )
     defined = F.col("n_valid") >= 2
-    out = _join_by(_frame_sizes(stats, by), metrics, by)
+    out = join_by(_frame_sizes(stats, by), metrics, by)
     return out.select(
         *by, "n_rows", "n_groups",
         F.coalesce(F.col("n_valid"), F.lit(0)).cast("long").alias("n_valid"),
@@ -207,14 +207,14 @@ def bias_summary(df: DataFrame, groups: Sequence[str], outcome: str, min_n: int,
     stats = stats_from_cells(cells, groups, outcome, by)
     parity = parity_from_stats(stats, groups, min_n, by)
     mi = mutual_information_from_cells(cells, groups, outcome, by)
-    out = _join_by(parity, mi, by)
+    out = join_by(parity, mi, by)
     if ifs_min_n is not None:
         ifs = ifs_from_stats(stats, groups, ifs_min_n, by).select(*by, "ifs", "weighted_bias", "n_subgroups")
-        out = _join_by(out, ifs, by)
+        out = join_by(out, ifs, by)
     return out
 
 
-def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left join of two per-``by`` results; with no keys both are one-row
     aggregates, joined on a constant so the left row survives an empty right."""
     if by:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiaudit.functions.columns import group_label
-from equiaudit.operators import bias
+from equiaudit.operators import bias, drift
 from equiaudit.operators.datasets import prepare_income
 from equiaudit.operators.groups import filter_min_group
+from equiaudit.session import run_folder
 from equiaudit.sources.tables import CENSUS, read_table
 
 SEX_RACE = ("sex", "race")
@@ -114,3 +115,63 @@ def census_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.select(
         "record_id", F.col("sex").alias("sex_value"), F.col("race").alias("race_value"),
         group_label(["sex", "race"]).alias("group_label"))
+
+
+# ---------------------------------------------------------------------------
+# Drift between the 2023 and 2024 survey waves.
+
+WAVE_A = 2023
+WAVE_B = 2024
+DRIFT_FLOOR = 20
+
+
+def income_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared income rows tagged side 'A' (2023 wave) or 'B' (2024 wave)."""
+    side = (F.when(F.col("survey_year") == WAVE_A, F.lit("A"))
+            .when(F.col("survey_year") == WAVE_B, F.lit("B")))
+    return prepared_income(spark, data_dir).withColumn(drift.SIDE, side).filter(
+        F.col(drift.SIDE).isNotNull())
+
+
+def _wave_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.side_metrics(income_by_wave(spark, data_dir), list(SEX_RACE), "income", DRIFT_FLOOR)
+
+
+def wave_representation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each (sex, race) group in each wave and its shift in points."""
+    return drift.representation_shift(income_by_wave(spark, data_dir), list(SEX_RACE))
+
+
+def wave_outcome_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-50K rate per race in each wave, aligned by race."""
+    return drift.outcome_rate_shift(income_by_wave(spark, data_dir), ["race"], "income")
+
+
+def wave_fairness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounded fairness profile (parity, impact, independence, DI gap) per wave."""
+    sides = spark.range(1).select(F.explode(F.array(F.lit("A"), F.lit("B"))).alias(drift.SIDE))
+    metrics = sides.join(_wave_metrics(spark, data_dir), drift.SIDE, "left")
+    return drift.fairness_profile(metrics)
+
+
+def wave_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SPD, DI and MI by (sex, race) in each wave, with delta and status."""
+    return drift.metric_drift(_wave_metrics(spark, data_dir))
+
+
+def wave_drift_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Wave drift report: writes the shift and findings tables, returns the metric drift."""
+    waves = income_by_wave(spark, data_dir)
+    metrics = drift.side_metrics(waves, list(SEX_RACE), "income", DRIFT_FLOOR)
+    metric_rows = drift.metric_drift(metrics)
+    drift.representation_shift(waves, list(SEX_RACE)).write.mode("overwrite").parquet(
+        f"{out_dir}/representation_shift")
+    drift.outcome_rate_shift(waves, ["race"], "income").write.mode("overwrite").parquet(
+        f"{out_dir}/outcome_rate_shift")
+    drift.drift_findings(metric_rows).write.mode("overwrite").parquet(f"{out_dir}/drift_findings")
+    return metric_rows
+
+
+def census_wave_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wave drift report with its side tables in a fresh run folder."""
+    return wave_drift_job(spark, data_dir, run_folder(spark, "wave_drift"))
