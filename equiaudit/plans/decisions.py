@@ -15,6 +15,7 @@ from equiaudit.operators import bias, performance as perf
 from equiaudit.operators.datasets import decision_outcomes, unknown_application_counts
 from equiaudit.operators.frontier import non_dominated_flags, skyline_flags
 from equiaudit.operators.groups import group_counts
+from equiaudit.session import run_folder
 from equiaudit.sources.tables import CREDIT, DECISIONS, MODEL_REGISTRY, read_table
 
 SEX_AGE = ("sex", "age_group")
@@ -48,6 +49,11 @@ def decision_outcome_table(spark: SparkSession, data_dir: str, out_dir: str) ->
     return spark.read.parquet(f"{out_dir}/audited_decisions")
 
 
+def audited_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited decision table written to a fresh run folder, read back."""
+    return decision_outcome_table(spark, data_dir, run_folder(spark, "decision_outcomes"))
+
+
 def _model_perf(rows: DataFrame, extra_by: tuple[str, ...] = ()) -> DataFrame:
     cells = perf.confusion_cells(rows, list(SEX_AGE), by=["model_id", *extra_by])
     return perf.with_rates(cells)

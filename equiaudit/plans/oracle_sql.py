@@ -1,7 +1,56 @@
-"""DuckDB SQL stating what each query returns, over views named after the tables."""
+"""DuckDB SQL stating what each query returns, over views named after the tables.
+
+Only queries whose result SQL can state exactly have an entry; randomised
+or learned results are checked by their laws instead.
+"""
 
 from __future__ import annotations
 
+from equiaudit.plans import census_sql, credit_sql, decisions_sql, screenings_sql
+
 
-def reference_sql() -> dict[str, str]:
-    return {}
+def expected_sql() -> dict[str, str]:
+    return {
+        "prepare_income": census_sql.PREPARED_INCOME,
+        "outcome_rates": census_sql.INCOME_RATES_BY_RACE,
+        "statistical_parity": census_sql.INCOME_PARITY_BY_RACE,
+        "disparate_impact": census_sql.INCOME_IMPACT_BY_RACE,
+        "mutual_information": census_sql.INCOME_MUTUAL_INFORMATION,
+        "ifs_score": census_sql.INCOME_IFS,
+        "ifs_breakdown": census_sql.INCOME_IFS_BREAKDOWN,
+        "impact_vs_best": census_sql.INCOME_IMPACT_VS_BEST,
+        "group_counts": census_sql.INCOME_GROUP_COUNTS_BY_RACE,
+        "filter_min_group": census_sql.INCOME_ROWS_IN_LARGE_GROUPS,
+        "reweigh": census_sql.INCOME_REWEIGHING,
+        "intersect_groups": census_sql.CENSUS_GROUP_LABELS,
+        "representation_shift": census_sql.WAVE_REPRESENTATION_SHIFT,
+        "outcome_rate_shift": census_sql.WAVE_OUTCOME_RATE_SHIFT,
+        "fairness_profile": census_sql.WAVE_FAIRNESS_PROFILE,
+        "wave_drift_job": census_sql.WAVE_METRIC_DRIFT,
+        "prepare_recidivism": screenings_sql.PREPARED_RECIDIVISM,
+        "data_audit": screenings_sql.RECIDIVISM_DATA_AUDIT,
+        "ifs_top_groups": screenings_sql.RECIDIVISM_TOP_GROUPS,
+        "metric_drift": screenings_sql.SCREENING_METRIC_DRIFT,
+        "drift_verdict": screenings_sql.SCREENING_DRIFT_FINDINGS,
+        "prepare_credit": credit_sql.PREPARED_CREDIT,
+        "compare_metrics": credit_sql.CREDIT_COMPARE_METRICS,
+        "drop_incomplete": credit_sql.COMPLETE_APPLICATIONS,
+        "decision_outcomes": decisions_sql.AUDITED_DECISIONS,
+        "decision_model_audit": decisions_sql.MODEL_GROUP_AUDIT,
+        "group_performance": decisions_sql.GROUP_PERFORMANCE_M03,
+        "demographic_parity": decisions_sql.DEMOGRAPHIC_PARITY_BY_MODEL,
+        "equal_opportunity": decisions_sql.EQUAL_OPPORTUNITY_BY_MODEL,
+        "classification_metrics": decisions_sql.CLASSIFICATION_METRICS_BY_MODEL,
+        "regression_metrics": decisions_sql.SCORE_REGRESSION_METRICS,
+        "model_audit": decisions_sql.MODEL_AUDIT_WITH_FLOOR,
+        "model_ifs": decisions_sql.MODEL_PREDICTION_IFS,
+        "model_frontier": decisions_sql.MODEL_FAIRNESS_FRONTIER,
+        "monthly_parity_trend": decisions_sql.MONTHLY_PARITY,
+        "pareto_frontier": decisions_sql.MONTH_MODEL_FRONTIER,
+        "branch_disparity": decisions_sql.BRANCH_SEX_DISPARITY,
+        "champion_challenger_report": decisions_sql.CHAMPION_CHALLENGER,
+        "report_summary": decisions_sql.MITIGATION_REPORT_SUMMARY,
+        "report_subgroups": decisions_sql.MITIGATION_REPORT_SUBGROUPS,
+        "report_verdict": decisions_sql.MITIGATION_REPORT_VERDICT,
+        "threshold_sweep": decisions_sql.THRESHOLD_PAIR_SWEEP,
+    }
