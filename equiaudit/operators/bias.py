@@ -63,20 +63,30 @@ def group_stats(df: DataFrame, groups: Sequence[str], outcome: str,
 
 def stats_from_cells(cells: DataFrame, groups: Sequence[str], outcome: str,
                      by: Sequence[str] = ()) -> DataFrame:
-    """Collapse an outcome cell table to group statistics."""
-    return cells.groupBy(*by, *groups).agg(
+    """Collapse an outcome cell table to group statistics.
+
+    Columns of ``cells`` other than the keys, the outcome and ``n`` (such as
+    per-key floors) must be constant within ``by`` and are carried along.
+    """
+    extra = [c for c in cells.columns if c not in set(by) | set(groups) | {outcome, "n"}]
+    return cells.groupBy(*by, *groups, *extra).agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col(outcome).isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("n_y"),
         F.sum(F.col(outcome).cast("double") * F.col("n")).alias("pos"),
     )
 
 
+def _floor(min_n: int | str) -> Column:
+    """A size floor given as a number, or as the name of a per-row column."""
+    return F.col(min_n) if isinstance(min_n, str) else F.lit(int(min_n))
+
+
 def _frame_sizes(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     return stats.groupBy(*by).agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_groups"))
 
 
-def parity_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int,
+def parity_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int | str,
                       by: Sequence[str] = ()) -> DataFrame:
     """SPD and DI per ``by`` key from group statistics.
 
@@ -86,7 +96,7 @@ def parity_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int,
     """
     w = _window(by)
     valid = (
-        stats.filter(F.col("n") >= F.lit(min_n))
+        stats.filter(F.col("n") >= _floor(min_n))
         .withColumn("v_ny", F.sum("n_y").over(w))
         .withColumn("v_pos", F.sum("pos").over(w))
         .withColumn("n_valid", F.count(F.lit(1)).over(w))
@@ -139,7 +149,7 @@ def mutual_information_from_cells(cells: DataFrame, groups: Sequence[str], outco
     return term.groupBy(*by).agg(F.sum("t").alias("mi"))
 
 
-def ifs_terms(stats: DataFrame, groups: Sequence[str], min_n: int,
+def ifs_terms(stats: DataFrame, groups: Sequence[str], min_n: int | str,
               by: Sequence[str] = ()) -> DataFrame:
     """Per-group IFS terms; small groups stay in the rest and in N.
 
@@ -147,7 +157,7 @@ def ifs_terms(stats: DataFrame, groups: Sequence[str], min_n: int,
     weighted_contribution, excluded, plus n_valid per ``by`` key.
     """
     w = _window(by)
-    valid_flag = F.col("n") >= F.lit(min_n)
+    valid_flag = F.col("n") >= _floor(min_n)
     t = (
         stats.withColumn("t_n", F.sum("n").over(w))
         .withColumn("t_ny", F.sum("n_y").over(w))
@@ -168,7 +178,7 @@ def ifs_terms(stats: DataFrame, groups: Sequence[str], min_n: int,
     )
 
 
-def ifs_breakdown_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int,
+def ifs_breakdown_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int | str,
                              by: Sequence[str] = ()) -> DataFrame:
     """The IFS breakdown: valid groups when IFS is defined, and excluded groups."""
     terms = ifs_terms(stats, groups, min_n, by)
@@ -176,7 +186,7 @@ def ifs_breakdown_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int
     return terms.filter(keep).drop("n_valid")
 
 
-def ifs_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int,
+def ifs_from_stats(stats: DataFrame, groups: Sequence[str], min_n: int | str,
                    by: Sequence[str] = ()) -> DataFrame:
     """IFS per ``by`` key: ifs, weighted_bias, n_subgroups, n_excluded."""
     terms = ifs_terms(stats, groups, min_n, by)

@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiaudit.functions.columns import group_label
 from equiaudit.operators import bias
 from equiaudit.operators.datasets import (
     decision_outcomes, prepare_credit, prepare_income, prepare_recidivism,
@@ -43,44 +42,69 @@ def load_audit_configs(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def config_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """SPD, DI, MI and IFS of every configured audit, one row per config_id.
+def config_cells(spark: SparkSession, data_dir: str, configs: list[dict]) -> DataFrame:
+    """Outcome cells of every configuration in one table.
 
-    Writes each configuration's group counts and a warning per undefined SPD
-    or DI to ``out_dir`` (a fresh run folder when not given).
+    Columns: config_id, group_key (the sensitive values as an array of
+    strings, null kept), y, n, and the two floors.  The group key compares
+    whole tuples, so values that would join to the same label stay apart.
     """
-    out_dir = out_dir or run_folder(spark, "config_audit")
     prepared = _prepared(spark, data_dir)
-    summaries, counts = [], []
-    for cfg in load_audit_configs(spark, data_dir):
+    parts = []
+    for cfg in configs:
         table = cfg["table_name"]
         if table not in prepared:
             raise ValueError(f"no preparation is defined for table {table!r}")
         make, renames = prepared[table]
-        rows = make()
         target = renames.get(cfg["target"], cfg["target"])
         groups = list(cfg["sensitive"])
-        cells = bias.outcome_cells(rows, groups, target)
-        stats = bias.stats_from_cells(cells, groups, target)
-        parity = bias.parity_from_stats(stats, groups, int(cfg["min_group_size"]))
-        mi = bias.mutual_information_from_cells(cells, groups, target)
-        ifs = bias.ifs_from_stats(stats, groups, int(cfg["ifs_min_group_size"])).select("ifs")
-        s = bias.join_by(bias.join_by(parity, mi, []), ifs, [])
-        summaries.append(s.select(
-            F.lit(cfg["config_id"]).alias("config_id"), "n_rows", "n_groups", "n_valid",
-            "spd", "di", "mi", "ifs"))
-        counts.append(stats.select(
-            F.lit(cfg["config_id"]).alias("config_id"), group_label(groups).alias("group_label"), "n"))
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    group_table = counts[0]
-    for c in counts[1:]:
-        group_table = group_table.unionByName(c)
-    group_table.write.mode("overwrite").parquet(f"{out_dir}/group_counts")
+        rows = make().select(
+            F.array(*[F.col(g).cast("string") for g in groups]).alias("group_key"),
+            F.col(target).alias("y"))
+        cells = bias.outcome_cells(rows, ["group_key"], "y")
+        parts.append(cells.select(
+            F.lit(cfg["config_id"]).alias("config_id"), "group_key", "y", "n",
+            F.lit(int(cfg["min_group_size"])).alias("min_n"),
+            F.lit(int(cfg["ifs_min_group_size"])).alias("ifs_min_n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def config_summary(cells: DataFrame) -> DataFrame:
+    """SPD, DI, MI and IFS per configuration from the unioned cells."""
+    by = ["config_id"]
+    stats = bias.stats_from_cells(cells, ["group_key"], "y", by)
+    parity = bias.parity_from_stats(stats, ["group_key"], "min_n", by)
+    mi = bias.mutual_information_from_cells(cells.select(*by, "group_key", "y", "n"), ["group_key"], "y", by)
+    ifs = bias.ifs_from_stats(stats, ["group_key"], "ifs_min_n", by).select(*by, "ifs")
+    return bias.join_by(bias.join_by(parity, mi, by), ifs, by).select(
+        "config_id", "n_rows", "n_groups", "n_valid", "spd", "di", "mi", "ifs")
+
+
+def config_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """SPD, DI, MI and IFS of every configured audit, one row per config_id.
+
+    The cell table (a few rows per group and configuration) is cached, so
+    each source table is scanned once.  Writes each configuration's group
+    counts, the summary, and one warning per undefined SPD or DI to
+    ``out_dir`` (a fresh run folder when not given); returns the summary as
+    written.
+    """
+    out_dir = out_dir or run_folder(spark, "config_audit")
+    cells = config_cells(spark, data_dir, load_audit_configs(spark, data_dir)).cache()
+    try:
+        cells.groupBy("config_id", "group_key").agg(F.sum("n").alias("n")).select(
+            "config_id", F.array_join("group_key", "_", "nan").alias("group_label"), "group_key", "n"
+        ).write.mode("overwrite").parquet(f"{out_dir}/group_counts")
+        config_summary(cells).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    finally:
+        cells.unpersist()
+    summary = spark.read.parquet(f"{out_dir}/summary")
     warn = F.array(
         F.when(F.col("spd").isNull(), F.lit("SPD is undefined")),
         F.when(F.col("di").isNull(), F.lit("DI is undefined")))
-    result.select("config_id", F.explode(F.filter(warn, lambda x: x.isNotNull())).alias("warning")).write.mode(
+    summary.select("config_id", F.explode(F.filter(warn, lambda x: x.isNotNull())).alias("warning")).write.mode(
         "overwrite").parquet(f"{out_dir}/warnings")
-    return result
+    return summary

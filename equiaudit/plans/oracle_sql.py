@@ -6,11 +6,12 @@ or learned results are checked by their laws instead.
 
 from __future__ import annotations
 
-from equiaudit.plans import census_sql, credit_sql, decisions_sql, screenings_sql
+from equiaudit.plans import census_sql, configs_sql, credit_sql, decisions_sql, screenings_sql
 
 
 def expected_sql() -> dict[str, str]:
     return {
+        "config_audit_job": configs_sql.CONFIG_AUDIT,
         "prepare_income": census_sql.PREPARED_INCOME,
         "outcome_rates": census_sql.INCOME_RATES_BY_RACE,
         "statistical_parity": census_sql.INCOME_PARITY_BY_RACE,
