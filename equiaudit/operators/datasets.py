@@ -26,19 +26,22 @@ INCOME_REQUIRED = (
     "occupation", "relationship", "race", "sex", "capital_gain", "capital_loss",
     "hours_per_week", "native_country", "income",
 )
-INCOME_COLUMNS = (
-    "record_id", "survey_year", "age", "education_num", "occupation", "relationship",
-    "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
-    "income",
+INCOME_FIELDS = (
+    "age", "education_num", "occupation", "relationship", "race", "sex", "capital_gain",
+    "capital_loss", "hours_per_week", "native_country", "income",
 )
+INCOME_KEYS = ("record_id", "survey_year")
+INCOME_COLUMNS = INCOME_KEYS + INCOME_FIELDS
 RECIDIVISM_COLUMNS = (
     "screening_id", "age", "c_charge_degree", "race", "sex", "priors_count",
     "days_b_screening_arrest", "decile_score", "recidivism",
 )
-CREDIT_COLUMNS = (
-    "app_id", "branch_id", "duration", "credit_amount", "installment_rate",
-    "residence_since", "age", "age_group", "sex", "existing_credits", "credit_risk",
+CREDIT_KEYS = ("app_id", "branch_id")
+CREDIT_FIELDS = (
+    "duration", "credit_amount", "installment_rate", "residence_since", "age", "age_group",
+    "sex", "existing_credits", "credit_risk",
 )
+CREDIT_COLUMNS = CREDIT_KEYS + CREDIT_FIELDS
 # Screening filters: the day gap between screening and arrest must lie within
 # this window, and these codes mark unusable rows.
 SCREENING_GAP_DAYS = 30
@@ -47,20 +50,21 @@ ORDINANCE_DEGREE = "O"
 NO_SCORE_TEXT = "N/A"
 
 
-def prepare_income(census: DataFrame) -> DataFrame:
+def prepare_income(census: DataFrame, keys: tuple[str, ...] = INCOME_KEYS) -> DataFrame:
     """Census records to prepared income rows.
 
     Strings are trimmed and '?' becomes null; rows with any null among the
     fifteen survey fields are dropped; income becomes 1 for '>50K' (one
-    trailing period allowed), else 0.  Repeated records stay.
+    trailing period allowed), else 0.  Repeated records stay.  ``keys`` are
+    carried in front of the prepared fields.
     """
-    cleaned = census.select(*[
+    wanted = set(INCOME_REQUIRED) | set(INCOME_FIELDS)
+    cleaned = census.select(*keys, *[
         clean_text(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
-        for f in census.schema.fields
-        if f.name in INCOME_REQUIRED or f.name in INCOME_COLUMNS
+        for f in census.schema.fields if f.name in wanted
     ])
     kept = cleaned.na.drop(subset=list(INCOME_REQUIRED))
-    return kept.withColumn("income", income_flag("income").cast("int")).select(*INCOME_COLUMNS)
+    return kept.withColumn("income", income_flag("income").cast("int")).select(*keys, *INCOME_FIELDS)
 
 
 def prepare_recidivism(screenings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -81,12 +85,13 @@ def prepare_recidivism(screenings: DataFrame, keep: tuple[str, ...] = ()) -> Dat
             .select(*RECIDIVISM_COLUMNS, *keep))
 
 
-def prepare_credit(applications: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def prepare_credit(applications: DataFrame, keep: tuple[str, ...] = (),
+                   keys: tuple[str, ...] = CREDIT_KEYS) -> DataFrame:
     """Credit applications to prepared credit rows.
 
     credit_risk 1 means bad risk (code 2); age_group and sex are derived from
     age and personal_status.  Rows with an unknown outcome or a null in any
-    kept column are dropped.
+    key or prepared column are dropped; ``keep`` columns ride along unchecked.
     """
     derived = (
         applications.filter(F.col("credit_risk").isNotNull())
@@ -94,7 +99,7 @@ def prepare_credit(applications: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         .withColumn("sex", sex_from_status("personal_status"))
         .withColumn("credit_risk", bad_risk_flag("credit_risk").cast("int"))
     )
-    return derived.select(*CREDIT_COLUMNS, *keep).na.drop(subset=list(CREDIT_COLUMNS))
+    return derived.select(*keys, *CREDIT_FIELDS, *keep).na.drop(subset=[*keys, *CREDIT_FIELDS])
 
 
 DECISION_OUTCOME_COLUMNS = (

@@ -6,12 +6,17 @@ or learned results are checked by their laws instead.
 
 from __future__ import annotations
 
-from equiaudit.plans import census_sql, configs_sql, credit_sql, decisions_sql, screenings_sql
+from equiaudit.plans import (
+    census_sql, configs_sql, credit_sql, decisions_sql, screenings_sql, uploads_sql,
+)
 
 
 def expected_sql() -> dict[str, str]:
     return {
         "config_audit_job": configs_sql.CONFIG_AUDIT,
+        "raw_census_load": uploads_sql.CENSUS_LINES_TO_INCOME,
+        "raw_credit_load": uploads_sql.CREDIT_LINES_TO_CREDIT,
+        "read_delimited": uploads_sql.CENSUS_DELIMITED,
         "prepare_income": census_sql.PREPARED_INCOME,
         "outcome_rates": census_sql.INCOME_RATES_BY_RACE,
         "statistical_parity": census_sql.INCOME_PARITY_BY_RACE,
