@@ -7,13 +7,21 @@ or learned results are checked by their laws instead.
 from __future__ import annotations
 
 from equiaudit.plans import (
-    census_sql, configs_sql, credit_sql, decisions_sql, screenings_sql, uploads_sql,
+    census_sql, configs_sql, credit_sql, decisions_sql, preparation_sql, screenings_sql, uploads_sql,
 )
 
 
 def expected_sql() -> dict[str, str]:
     return {
         "config_audit_job": configs_sql.CONFIG_AUDIT,
+        "impute": preparation_sql.IMPUTED_SCREENINGS,
+        "label_encode": preparation_sql.LABEL_ENCODED_SCREENINGS,
+        "standardize": preparation_sql.STANDARDIZED_SCREENINGS,
+        "encode_target": preparation_sql.ENCODED_SCORE_TEXT,
+        "binarize_label": preparation_sql.BINARIZED_SCREENINGS,
+        "feature_maps": preparation_sql.CREDIT_FEATURE_MAPS,
+        "profile_table": preparation_sql.CENSUS_PROFILE,
+        "detect_task": preparation_sql.CREDIT_TASK_DETECTION,
         "raw_census_load": uploads_sql.CENSUS_LINES_TO_INCOME,
         "raw_credit_load": uploads_sql.CREDIT_LINES_TO_CREDIT,
         "read_delimited": uploads_sql.CENSUS_DELIMITED,
