@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiaudit.functions.columns import group_label
-from equiaudit.operators import bias, drift
+from equiaudit.operators import bias, bootstrap, drift
 from equiaudit.operators.datasets import prepare_income
 from equiaudit.operators.groups import filter_min_group
 from equiaudit.session import run_folder
@@ -175,3 +175,26 @@ def wave_drift_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 def census_wave_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave drift report with its side tables in a fresh run folder."""
     return wave_drift_job(spark, data_dir, run_folder(spark, "wave_drift"))
+
+
+# ---------------------------------------------------------------------------
+# Bootstrap interval of the income IFS.
+
+BOOTSTRAP_REPLICATES = 1000
+BOOTSTRAP_SEED = 42
+
+
+def income_ifs_bootstrap(spark: SparkSession, data_dir: str, replicates: int = BOOTSTRAP_REPLICATES,
+                         seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Bootstrap 95% interval, mean and deviation of the income IFS over (sex, race).
+
+    Each replicate resamples all prepared rows with replacement through a
+    multinomial draw over the (sex, race, income) cells and reapplies the
+    floor; undefined replicates are dropped.
+    """
+    cells = bias.outcome_cells(prepared_income(spark, data_dir), list(SEX_RACE), "income")
+    drawn = bootstrap.resample_cells(cells, [*SEX_RACE, "income"], replicates, seed)
+    stats = bias.stats_from_cells(drawn, list(SEX_RACE), "income", by=[bootstrap.REPLICATE])
+    ifs = bias.ifs_from_stats(stats, list(SEX_RACE), IFS_FLOOR, by=[bootstrap.REPLICATE])
+    return bootstrap.interval_summary(ifs, "ifs").select(
+        "ifs_mean", "ci_lower", "ci_upper", "ci_width", "std", "n_valid")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiaudit.operators import bias, performance as perf
+from equiaudit.operators import bias, bootstrap, performance as perf, significance
 from equiaudit.operators.datasets import decision_outcomes, unknown_application_counts
 from equiaudit.operators.frontier import non_dominated_flags, skyline_flags
 from equiaudit.operators.groups import group_counts
@@ -375,3 +375,64 @@ def threshold_pair_sweep(spark: SparkSession, data_dir: str, model_id: str = SWE
     out = out.withColumn("_cost", F.abs(1 - F.col("di")))
     return non_dominated_flags(out, "_cost", "accuracy").drop("_cost").select(
         "t_male", "t_female", "accuracy", "di", "on_frontier")
+
+
+# ---------------------------------------------------------------------------
+# Uncertainty: paired bootstrap and signed-rank tests of mitigated models.
+
+PAIRED_BOOTSTRAP_REPLICATES = 500
+BOOTSTRAP_SEED = 42
+PAIRED_IFS_FLOOR = 10
+
+
+def _stage_ifs(shared: DataFrame, by: list[str]) -> DataFrame:
+    """IFS of pred_before and pred_after over (sex, age_group) per ``by`` key."""
+    out = None
+    for stage, col in (("before", "pred_before"), ("after", "pred_after")):
+        stats = bias.group_stats(shared, list(SEX_AGE), col, by=by)
+        ifs = bias.ifs_from_stats(stats, list(SEX_AGE), PAIRED_IFS_FLOOR, by=by).select(
+            *by, F.col("ifs").alias(stage))
+        out = ifs if out is None else out.join(ifs, by, "full")
+    return out
+
+
+def paired_bootstrap_ifs(spark: SparkSession, data_dir: str,
+                         replicates: int = PAIRED_BOOTSTRAP_REPLICATES, seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Paired bootstrap intervals of prediction IFS for m03 and m04 on shared applications.
+
+    A replicate resamples shared applications; one draw over the joint
+    (sex, age_group, pred_before, pred_after) cells serves both models.
+    """
+    shared = report_shared_rows(spark, data_dir)
+    keys = [*SEX_AGE, "pred_before", "pred_after"]
+    cells = shared.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    drawn = bootstrap.resample_cells(cells, keys, replicates, seed)
+    parts = []
+    for model_id, col in ((REPORT_BEFORE, "pred_before"), (REPORT_AFTER, "pred_after")):
+        stats = drawn.groupBy(bootstrap.REPLICATE, *SEX_AGE).agg(
+            F.sum("n").alias("n"), F.sum("n").alias("n_y"),
+            F.sum(F.col(col).cast("double") * F.col("n")).alias("pos"))
+        ifs = bias.ifs_from_stats(stats, list(SEX_AGE), PAIRED_IFS_FLOOR, by=[bootstrap.REPLICATE])
+        parts.append(bootstrap.interval_summary(ifs, "ifs").select(F.lit(model_id).alias("model_id"), "*"))
+    out = parts[0].unionByName(parts[1])
+    return out.select("model_id", "n_valid", "ifs_mean", "std", "ci_lower", "ci_upper", "ci_width")
+
+
+def branch_ifs_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed-rank test and Cohen's d of per-branch IFS, m03 before and m04 after."""
+    pairs = _stage_ifs(report_shared_rows(spark, data_dir), ["branch_id"])
+    return significance.paired_test(pairs).select(
+        "n_pairs", "statistic", "p_two_tailed", "p_one_tailed", "significant", "mean_diff",
+        "cohens_d", "effect")
+
+
+def monthly_ifs_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mitigated model: signed-rank test of its monthly IFS against its parent's."""
+    shared = shared_application_rows(audited_decisions(spark, data_dir), mitigation_pairs(spark, data_dir))
+    shared = shared.withColumn("month", F.trunc(F.col("decided_at").cast("date"), "month"))
+    pairs = _stage_ifs(shared, ["model_id", "month"])
+    models = mitigation_pairs(spark, data_dir).select("model_id")
+    tested = significance.paired_test(pairs, by=["model_id"])
+    return models.join(tested, "model_id", "inner").select(
+        "model_id", "n_pairs", "statistic", "p_two_tailed", "p_one_tailed", "significant", "mean_diff",
+        "cohens_d", "effect")
