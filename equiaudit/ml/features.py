@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.operators.prepare import imputation_values, impute
+from equiaudit.operators.profile import distinct_counts
 
 UNSEEN_CODE = -1
 
@@ -78,8 +79,8 @@ class TablePrep(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
 
 
 def _small_enough(df: DataFrame, cols: list[str], limit: int) -> bool:
-    row = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols]).collect()[0]
-    return all(row[c] <= limit * 1.05 for c in cols)
+    counts = distinct_counts(df, cols)
+    return all(counts[c] <= limit for c in cols)
 
 
 def _encode(col: str, values: list[str]) -> Column:

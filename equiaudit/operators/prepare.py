@@ -52,14 +52,49 @@ def exact_mode(df: DataFrame, col: str, no_mode: str | None = NO_MODE_FILL) -> D
         if no_mode is not None else best
 
 
+def column_medians(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Exact medians of several numeric columns in one job.
+
+    Values are unpivoted to (column, value), counted per distinct value, and
+    a running sum per column over its distinct values finds the middle ones.
+    """
+    if not cols:
+        return {}
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)
+    ])).alias("e")).select("e.idx", "e.value").filter(F.col("value").isNotNull())
+    vc = long.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("n"))
+    run = Window.partitionBy("idx").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    t = (vc.withColumn("_tot", F.sum("n").over(Window.partitionBy("idx")))
+         .withColumn("_cum", F.sum("n").over(run)).withColumn("_prev", F.col("_cum") - F.col("n")))
+    lo_rank = F.floor((F.col("_tot") + 1) / 2)
+    hi_rank = F.floor(F.col("_tot") / 2) + 1
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_prev") < rank) & (rank <= F.col("_cum")), F.col("value")))
+
+    got = {r["idx"]: r["median"] for r in t.groupBy("idx").agg(
+        ((value_at(lo_rank) + value_at(hi_rank)) / 2).alias("median")).collect()}
+    return {c: got.get(i) for i, c in enumerate(cols)}
+
+
+def column_modes(df: DataFrame, cols: Sequence[str], no_mode: str = NO_MODE_FILL) -> dict:
+    """Most frequent non-null value of several columns (smallest on ties), one job."""
+    if not cols:
+        return {}
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)
+    ])).alias("e")).select("e.idx", "e.value").filter(F.col("value").isNotNull())
+    vc = long.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("n"))
+    got = {r["idx"]: r["mode"] for r in vc.groupBy("idx").agg(
+        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode")).collect()}
+    return {c: got.get(i, no_mode) for i, c in enumerate(cols)}
+
+
 def imputation_values(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> dict:
-    """Medians of ``numeric`` and modes of ``text`` columns, read as one small row."""
-    parts = [exact_median(df, c).select(F.col("median").alias(c)) for c in numeric]
-    parts += [exact_mode(df, c).select(F.col("mode").alias(c)) for c in text]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.withColumn("_k", F.lit(1)).join(p.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    return row.collect()[0].asDict()
+    """Medians of ``numeric`` and modes of ``text`` columns ('NAN' when a text
+    column has no value); the per-column statistics are read as small tables."""
+    return {**column_medians(df, numeric), **column_modes(df, text)}
 
 
 def impute(df: DataFrame, fills: dict, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:

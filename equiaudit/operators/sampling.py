@@ -81,3 +81,23 @@ def stratified_split(df: DataFrame, keys: Sequence[str], label: str, test_fracti
     """Class-preserving split: round(test_fraction * n_c) rows of each class 'test'."""
     d = exact_draw(df, keys, test_fraction, seed, strata=[label], flag="_in")
     return d.withColumn(column, F.when(F.col("_in"), F.lit("test")).otherwise(F.lit("train"))).drop("_in")
+
+
+def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, strata: Sequence[str] = (),
+              column: str = "hash_rank") -> DataFrame:
+    """0-based position of each row within its stratum in seeded-hash order.
+
+    The position is the number of rows in earlier hash buckets (a running sum
+    over the per-bucket counts, a small table joined back by broadcast) plus
+    the row's rank inside its own bucket, so no window spans a whole stratum.
+    """
+    x = (df.withColumn("_h", seeded_hash(seed, *keys))
+         .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS).cast("int")))
+    hist = x.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w_run = (Window.partitionBy(*strata) if strata else Window.partitionBy()).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = F.broadcast(hist.withColumn("_off", F.coalesce(F.sum("_c").over(w_run), F.lit(0))).drop("_c"))
+    cond = [x["_b"] == offsets["_b"]] + [x[s].eqNullSafe(offsets[s]) for s in strata]
+    joined = x.join(offsets, cond).drop(offsets["_b"], *[offsets[s] for s in strata])
+    w_in = Window.partitionBy(*strata, "_b").orderBy(F.col("_h"), *[F.col(k) for k in keys])
+    return joined.withColumn(column, F.col("_off") + F.row_number().over(w_in) - 1).drop("_h", "_b", "_off")
