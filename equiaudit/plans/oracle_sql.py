@@ -7,13 +7,16 @@ or learned results are checked by their laws instead.
 from __future__ import annotations
 
 from equiaudit.plans import (
-    census_sql, configs_sql, credit_sql, decisions_sql, preparation_sql, screenings_sql, uploads_sql,
+    census_sql, configs_sql, credit_sql, decisions_sql, preparation_sql, screenings_sql, streams_sql,
+    uploads_sql,
 )
 
 
 def expected_sql() -> dict[str, str]:
     return {
         "config_audit_job": configs_sql.CONFIG_AUDIT,
+        "decision_stream_dedup": streams_sql.DEDUPLICATED_LOG,
+        "decision_stream_monitor": streams_sql.DAILY_DECLINES,
         "impute": preparation_sql.IMPUTED_SCREENINGS,
         "label_encode": preparation_sql.LABEL_ENCODED_SCREENINGS,
         "standardize": preparation_sql.STANDARDIZED_SCREENINGS,
