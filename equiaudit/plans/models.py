@@ -210,3 +210,17 @@ def boosted_decile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def r_squared(scored: DataFrame) -> float:
     return RegressionEvaluator(labelCol="y", predictionCol="prediction", metricName="r2").evaluate(scored)
+
+
+def knn_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test application classified by the majority of its 5 nearest training applications."""
+    from equiaudit.ml import neighbours
+    train, test = credit_split(spark, data_dir)
+    return neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=True)
+
+
+def approx_knn_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour classification searching only the nearest pivot groups."""
+    from equiaudit.ml import neighbours
+    train, test = credit_split(spark, data_dir)
+    return neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=False)
