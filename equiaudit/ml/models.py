@@ -60,8 +60,26 @@ def preparation_stages(spec: FeatureSpec) -> list:
     ]
 
 
-def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner) -> PipelineModel:
-    """Fit preparation and learner on ``train``, persisted for the fit's passes."""
+# Training rows per partition when the input is laid out for a fit.
+ROWS_PER_TRAIN_PARTITION = 50000
+
+
+def deterministic_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` into a size-derived number of partitions and
+    sort within them, so that learners that sample per partition (forests,
+    boosting) give the same model for the same rows and seed in any session."""
+    n = rows.count()
+    parts = max(1, -(-n // ROWS_PER_TRAIN_PARTITION))
+    return rows.repartition(parts, key).sortWithinPartitions(key)
+
+
+def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner, key: str | None = None) -> PipelineModel:
+    """Fit preparation and learner on ``train``, persisted for the fit's passes.
+
+    With ``key`` the rows are first laid out deterministically by that key.
+    """
+    if key is not None:
+        train = deterministic_layout(train, key)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[*preparation_stages(spec), learner]).fit(train)

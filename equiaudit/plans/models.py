@@ -51,7 +51,7 @@ def credit_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def fit_credit_logistic(train: DataFrame, c: float = M.LOGISTIC_C) -> PipelineModel:
-    return M.fit_pipeline(train, CREDIT_SPEC, M.logistic(train.count(), c))
+    return M.fit_pipeline(train, CREDIT_SPEC, M.logistic(train.count(), c), key="app_id")
 
 
 def _scored_test(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -67,19 +67,19 @@ def logistic_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (50 trees, depth 12, seed 42) for bad risk, on held-out applications."""
     train, test = credit_split(spark, data_dir)
-    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.forest()), test)
+    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.forest(), key="app_id"), test)
 
 
 def boosted_credit_scores(spark: SparkSession, data_dir: str, preset: dict = M.BOOSTED_BENCHMARK) -> DataFrame:
     """Gradient-boosted trees (500 rounds, depth 6, step 0.1) for bad risk, on held-out applications."""
     train, test = credit_split(spark, data_dir)
-    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.boosted(preset)), test)
+    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.boosted(preset), key="app_id"), test)
 
 
 def naive_bayes_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes for bad risk, on held-out applications."""
     train, test = credit_split(spark, data_dir)
-    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.naive_bayes()), test)
+    return _scored_test(M.fit_pipeline(train, CREDIT_SPEC, M.naive_bayes(), key="app_id"), test)
 
 
 def predict_all_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
                 learner = {"logistic": lambda: M.logistic(train.count()), "forest": M.forest,
                            "boosted": lambda: M.boosted(M.BOOSTED_QUICK),
                            "naive_bayes": M.naive_bayes}[name]()
-                models[name] = M.fit_pipeline(train, CREDIT_SPEC, learner)
+                models[name] = M.fit_pipeline(train, CREDIT_SPEC, learner, key="app_id")
                 scored = _scored_test(models[name], test)
             m = perf.binary_classification_metrics(scored).first()
             results.append((name, i, m.accuracy, m.f1_weighted, m.score, None))
@@ -189,7 +189,7 @@ def screening_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _regression_scores(spark: SparkSession, data_dir: str, learner) -> DataFrame:
     train, test = screening_split(spark, data_dir)
-    model = M.fit_pipeline(train, SCREENING_SPEC, learner)
+    model = M.fit_pipeline(train, SCREENING_SPEC, learner, key="screening_id")
     return model.transform(test).select("screening_id", F.col("label").alias("y"), "prediction")
 
 
