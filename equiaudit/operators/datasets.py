@@ -119,21 +119,32 @@ def _application_outcomes(applications: DataFrame) -> DataFrame:
     )
 
 
-def decision_outcomes(decisions: DataFrame, applications: DataFrame) -> DataFrame:
+def decision_outcomes(decisions: DataFrame, applications: DataFrame,
+                      columns: tuple[str, ...] = DECISION_OUTCOME_COLUMNS) -> DataFrame:
     """The audited decision table: one row per distinct decision.
 
-    Redelivered copies share decision_id and app_id, so deduplicating on the
-    pair is exact.  The join shuffles both sides on app_id and the
-    deduplication reuses that partitioning, so the log is shuffled once.
-    Decisions need a matching application with a known outcome and age, and a
-    non-null pred.
+    Redelivered copies are identical rows, so a distinct over the projected
+    columns (a hash aggregate keyed on them, app_id included) removes them
+    exactly.  When the join shuffles both sides on app_id, the distinct
+    reuses that partitioning; when Spark broadcasts the applications, the log
+    is shuffled once, by the distinct.  Decisions need a matching application
+    with a known outcome and age, and a non-null pred.
+
+    ``columns`` names the output columns a caller needs; decision_id is always
+    kept, so the distinct stays exact (copies agree on every column) while
+    the shuffle carries only the columns asked for.  app_id is kept as well,
+    so that after a shuffled join on app_id the distinct needs no second
+    shuffle.
     """
+    cols = ("decision_id", "app_id", *[c for c in columns if c not in ("decision_id", "app_id")])
     log = decisions.filter(F.col("pred").isNotNull()).select(
         "decision_id", "app_id", "model_id", "branch_id", "decided_at", "score", "pred")
     apps = _application_outcomes(applications).filter(
         F.col("_known_risk") & F.col("_known_age")).drop("_known_risk", "_known_age")
     joined = log.join(apps, "app_id", "inner")
-    return joined.dropDuplicates(["app_id", "decision_id"]).select(*DECISION_OUTCOME_COLUMNS)
+    out = joined.select(*cols).distinct()
+    return out.select(*[c for c in DECISION_OUTCOME_COLUMNS if c in cols], *[
+        c for c in cols if c not in DECISION_OUTCOME_COLUMNS])
 
 
 def unknown_application_counts(decisions: DataFrame, applications: DataFrame) -> DataFrame:

@@ -30,10 +30,20 @@ REPORT_AFTER = "m04"
 SWEEP_MODEL = "m03"
 
 
-def audited_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct decision with its outcome y, sex and age group."""
-    return decision_outcomes(read_table(spark, data_dir, DECISIONS),
-                             read_table(spark, data_dir, CREDIT))
+# Columns the group audits need from the audited decision table.
+AUDIT_COLUMNS = ("decision_id", "model_id", "sex", "age_group", "y", "pred")
+
+
+def audited_decisions(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per distinct decision with its outcome y, sex and age group.
+
+    ``columns`` restricts the output (decision_id is always kept) so that the
+    deduplicating shuffle carries only what the job uses.
+    """
+    decisions, apps = read_table(spark, data_dir, DECISIONS), read_table(spark, data_dir, CREDIT)
+    if columns:
+        return decision_outcomes(decisions, apps, columns)
+    return decision_outcomes(decisions, apps)
 
 
 def decision_outcome_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -61,44 +71,44 @@ def _model_perf(rows: DataFrame, extra_by: tuple[str, ...] = ()) -> DataFrame:
 
 def model_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: rows, groups, accuracy, selection rate, dp and eo over (sex, age_group)."""
-    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir)), ["model_id"])
+    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS)), ["model_id"])
     return g.select("model_id", "n_rows", "n_groups", "accuracy", "selection_rate", "dp", "eo")
 
 
 def group_performance_of_model(spark: SparkSession, data_dir: str,
                                model_id: str = REPORT_BEFORE) -> DataFrame:
     """Accuracy, recall and selection rate of one model per (sex, age_group)."""
-    rows = audited_decisions(spark, data_dir).filter(F.col("model_id") == model_id)
+    rows = audited_decisions(spark, data_dir, AUDIT_COLUMNS).filter(F.col("model_id") == model_id)
     p = perf.with_rates(perf.confusion_cells(rows, list(SEX_AGE)))
     return p.select("sex", "age_group", "n", "n_pos", "accuracy", "recall", "selection_rate")
 
 
 def demographic_parity_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: highest minus lowest selection rate over (sex, age_group)."""
-    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir)), ["model_id"])
+    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS)), ["model_id"])
     return g.select("model_id", "dp", "n_groups")
 
 
 def equal_opportunity_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: highest minus lowest recall over (sex, age_group), and min_pos."""
-    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir)), ["model_id"])
+    g = perf.gaps(_model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS)), ["model_id"])
     return g.select("model_id", "eo", "min_pos")
 
 
 def classification_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: accuracy, support-weighted F1 and their mean."""
-    return perf.binary_classification_metrics(audited_decisions(spark, data_dir), by=["model_id"])
+    return perf.binary_classification_metrics(audited_decisions(spark, data_dir, AUDIT_COLUMNS), by=["model_id"])
 
 
 def score_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: R-squared and RMSE of the score as a prediction of y."""
-    rows = audited_decisions(spark, data_dir).filter(F.col("score").isNotNull())
+    rows = audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "score")).filter(F.col("score").isNotNull())
     return perf.regression_metrics(rows, "y", "score", by=["model_id"])
 
 
 def kept_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the (sex, age_group) groups of at least 20 rows, by ascending accuracy."""
-    p = _model_perf(audited_decisions(spark, data_dir))
+    p = _model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS))
     return p.filter(F.col("n") >= MODEL_AUDIT_FLOOR).select(
         "model_id", "sex", "age_group", "n", "accuracy", "recall", "selection_rate"
     ).orderBy("model_id", "accuracy", "sex", "age_group")
@@ -109,7 +119,7 @@ def model_audit_with_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model with fewer than two such groups gets an error and null metrics.
     """
-    p = _model_perf(audited_decisions(spark, data_dir))
+    p = _model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS))
     models = p.select("model_id").distinct()
     kept = perf.gaps(p.filter(F.col("n") >= MODEL_AUDIT_FLOOR), ["model_id"])
     out = models.join(kept, "model_id", "left")
@@ -127,7 +137,7 @@ def model_audit_with_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_prediction_ifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: IFS of its predictions over (sex, age_group), floor 10."""
-    stats = bias.group_stats(audited_decisions(spark, data_dir), list(SEX_AGE), "pred",
+    stats = bias.group_stats(audited_decisions(spark, data_dir, AUDIT_COLUMNS), list(SEX_AGE), "pred",
                              by=["model_id"])
     return bias.ifs_from_stats(stats, list(SEX_AGE), MODEL_IFS_FLOOR, by=["model_id"]).select(
         "model_id", "n_rows", "ifs", "weighted_bias", "n_subgroups")
@@ -140,7 +150,7 @@ def _sex_gap_candidates(rows: DataFrame, by: list[str]) -> DataFrame:
 
 def model_fairness_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model placed by dp over sex and accuracy, with its frontier flag."""
-    g = _sex_gap_candidates(audited_decisions(spark, data_dir), ["model_id"])
+    g = _sex_gap_candidates(audited_decisions(spark, data_dir, AUDIT_COLUMNS), ["model_id"])
     flagged = skyline_flags(g.select("model_id", "dp", "accuracy"), "dp", "accuracy", ["model_id"])
     return flagged.select("model_id", "dp", "accuracy", "on_frontier")
 
@@ -153,13 +163,13 @@ def monthly_candidates(rows: DataFrame) -> DataFrame:
 
 def monthly_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly dp and eo by sex, and accuracy, per model."""
-    g = monthly_candidates(audited_decisions(spark, data_dir))
+    g = monthly_candidates(audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "decided_at")))
     return g.select("model_id", "month", "n_rows", "accuracy", "dp", "eo")
 
 
 def month_model_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skyline of (model, month) candidates by dp and accuracy."""
-    g = monthly_candidates(audited_decisions(spark, data_dir)).select(
+    g = monthly_candidates(audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "decided_at"))).select(
         F.concat_ws("_", F.col("model_id"), F.date_format("month", "yyyy-MM")).alias("id"),
         "dp", "accuracy")
     return skyline_flags(g, "dp", "accuracy", ["id"]).filter("on_frontier").drop("on_frontier")
@@ -167,7 +177,7 @@ def month_model_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_sex_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: SPD and DI of declines by sex (floor 20), with group sizes."""
-    rows = audited_decisions(spark, data_dir)
+    rows = audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "branch_id"))
     stats = bias.group_stats(rows, ["sex"], "pred", by=["branch_id"])
     parity = bias.parity_from_stats(stats, ["sex"], BRANCH_FLOOR, by=["branch_id"])
     sizes = stats.groupBy("branch_id").agg(
@@ -341,7 +351,7 @@ def threshold_pair_sweep(spark: SparkSession, data_dir: str, model_id: str = SWE
     an equi-join of two per-threshold tables on a generated grid.
     """
     ts = sweep_thresholds()
-    rows = audited_decisions(spark, data_dir).filter(
+    rows = audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "score")).filter(
         (F.col("model_id") == model_id) & F.col("score").isNotNull())
     level = sum((F.col("score") >= F.lit(t)).cast("int") for t in ts)
     counts = rows.groupBy("sex", level.alias("level")).agg(
