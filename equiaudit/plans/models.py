@@ -167,6 +167,7 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
                 models[name] = M.fit_pipeline(train, CREDIT_SPEC, learner, key="app_id")
                 scored = _scored_test(models[name], test)
             m = perf.binary_classification_metrics(scored).first()
+            neighbours.release_cache()
             results.append((name, i, m.accuracy, m.f1_weighted, m.score, None))
         except Exception as exc:
             results.append((name, i, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
@@ -212,15 +213,21 @@ def r_squared(scored: DataFrame) -> float:
     return RegressionEvaluator(labelCol="y", predictionCol="prediction", metricName="r2").evaluate(scored)
 
 
-def knn_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test application classified by the majority of its 5 nearest training applications."""
+def _knn_job(spark: SparkSession, data_dir: str, exact: bool, job: str) -> DataFrame:
     from equiaudit.ml import neighbours
+    out_dir = run_folder(spark, job)
     train, test = credit_split(spark, data_dir)
-    return neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=True)
+    neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=exact).write.mode("overwrite").parquet(
+        f"{out_dir}/scores")
+    neighbours.release_cache()
+    return spark.read.parquet(f"{out_dir}/scores")
+
+
+def knn_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test application classified by the majority of its 5 nearest training applications."""
+    return _knn_job(spark, data_dir, True, "fit_knn")
 
 
 def approx_knn_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-neighbour classification searching only the nearest pivot groups."""
-    from equiaudit.ml import neighbours
-    train, test = credit_split(spark, data_dir)
-    return neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=False)
+    return _knn_job(spark, data_dir, False, "approx_knn")
