@@ -48,28 +48,33 @@ def config_cells(spark: SparkSession, data_dir: str, configs: list[dict]) -> Dat
     Columns: config_id, group_key (the sensitive values as an array of
     strings, null kept), y, n, and the two floors.  The group key compares
     whole tuples, so values that would join to the same label stay apart.
+    Each table is prepared and scanned once: a row is exploded into one
+    (config, group key, outcome) entry per setting on its table before the
+    single aggregate.
     """
     prepared = _prepared(spark, data_dir)
-    parts = []
+    by_table: dict[str, list[dict]] = {}
     for cfg in configs:
-        table = cfg["table_name"]
-        if table not in prepared:
-            raise ValueError(f"no preparation is defined for table {table!r}")
+        if cfg["table_name"] not in prepared:
+            raise ValueError(f"no preparation is defined for table {cfg['table_name']!r}")
+        by_table.setdefault(cfg["table_name"], []).append(cfg)
+    parts = []
+    for table, cfgs in by_table.items():
         make, renames = prepared[table]
-        target = renames.get(cfg["target"], cfg["target"])
-        groups = list(cfg["sensitive"])
-        rows = make().select(
-            F.array(*[F.col(g).cast("string") for g in groups]).alias("group_key"),
-            F.col(target).alias("y"))
-        cells = bias.outcome_cells(rows, ["group_key"], "y")
-        parts.append(cells.select(
-            F.lit(cfg["config_id"]).alias("config_id"), "group_key", "y", "n",
-            F.lit(int(cfg["min_group_size"])).alias("min_n"),
-            F.lit(int(cfg["ifs_min_group_size"])).alias("ifs_min_n")))
-    out = parts[0]
+        entries = F.array(*[F.struct(
+            F.lit(cfg["config_id"]).alias("config_id"),
+            F.array(*[F.col(g).cast("string") for g in cfg["sensitive"]]).alias("group_key"),
+            F.col(renames.get(cfg["target"], cfg["target"])).cast("double").alias("y"))
+            for cfg in cfgs])
+        rows = make().select(F.explode(entries).alias("e")).select("e.config_id", "e.group_key", "e.y")
+        parts.append(bias.outcome_cells(rows, ["group_key"], "y", by=["config_id"]))
+    cells = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cells = cells.unionByName(p)
+    floors = spark.createDataFrame(
+        [(c["config_id"], int(c["min_group_size"]), int(c["ifs_min_group_size"])) for c in configs],
+        "config_id string, min_n int, ifs_min_n int")
+    return cells.join(F.broadcast(floors), "config_id")
 
 
 def config_summary(cells: DataFrame) -> DataFrame:
