@@ -24,6 +24,10 @@ def expected_sql() -> dict[str, str]:
         "binarize_label": preparation_sql.BINARIZED_SCREENINGS,
         "feature_maps": preparation_sql.CREDIT_FEATURE_MAPS,
         "profile_table": preparation_sql.CENSUS_PROFILE,
+        "preprocess": preparation_sql.PREPROCESSED_SCREENINGS,
+        "guess_target": preparation_sql.TARGET_GUESSES,
+        "analyze_upload_job": preparation_sql.ANALYZED_UPLOADS,
+        "write_table": census_sql.PREPARED_INCOME,
         "detect_task": preparation_sql.CREDIT_TASK_DETECTION,
         "raw_census_load": uploads_sql.CENSUS_LINES_TO_INCOME,
         "raw_credit_load": uploads_sql.CREDIT_LINES_TO_CREDIT,

@@ -120,3 +120,72 @@ CREDIT_TASK_DETECTION = "\nUNION ALL\n".join(
     f"ELSE 'regression' END AS task, "
     f"CASE WHEN COUNT(DISTINCT {c}) > 20 THEN 'regression' ELSE 'classification' END AS page_task "
     f"FROM credit_applications" for c, text in _CREDIT_COLUMNS)
+
+_PREPROCESS_TEXT = ("c_charge_degree", "race", "sex", "score_text")
+_PREPROCESS_FEATURES = ("age", "c_charge_degree", "race", "sex", "priors_count",
+                        "days_b_screening_arrest", "decile_score", "score_text")
+
+PREPROCESSED_SCREENINGS = "WITH " + _IMPUTED_CTE + """,
+encoded AS (
+  SELECT screening_id, is_recid, """ + ", ".join(
+    f"CAST(DENSE_RANK() OVER (ORDER BY {c}) - 1 AS DOUBLE) AS {c}" if c in _PREPROCESS_TEXT else c
+    for c in _PREPROCESS_FEATURES) + """
+  FROM imputed),
+st AS (
+  SELECT """ + ", ".join(f"AVG({c}) AS m_{c}, STDDEV_POP({c}) AS s_{c}" for c in _PREPROCESS_FEATURES) + """
+  FROM encoded)
+SELECT screening_id, """ + ", ".join(
+    f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in _PREPROCESS_FEATURES) + """,
+       CAST(is_recid AS INTEGER) AS is_recid
+FROM encoded CROSS JOIN st
+"""
+
+# The stored record tables: columns in table order, with whether each is a
+# floating-point column and whether it is text.
+_RECORD_SCHEMAS = {
+    "census_records": [(c, False, c in ("workclass", "education", "marital_status", "occupation", "relationship",
+                                        "race", "sex", "native_country", "income"))
+                       for c in ("record_id", "survey_year", "age", "workclass", "fnlwgt", "education",
+                                 "education_num", "marital_status", "occupation", "relationship", "race", "sex",
+                                 "capital_gain", "capital_loss", "hours_per_week", "native_country", "income")],
+    "screenings": [(c, c == "days_b_screening_arrest", c in ("c_charge_degree", "race", "sex", "score_text"))
+                   for c in ("screening_id", "subject_id", "screened_at", "age", "c_charge_degree", "race",
+                             "sex", "priors_count", "days_b_screening_arrest", "decile_score", "is_recid",
+                             "score_text")],
+    "credit_applications": [(c, False, t) for c, t in _CREDIT_COLUMNS],
+    "decisions": [(c, c in ("score", "threshold"), c in ("model_id", "branch_id", "channel", "notes"))
+                  for c in ("decision_id", "app_id", "model_id", "branch_id", "channel", "score", "threshold",
+                            "pred", "override", "decided_at", "logged_at", "notes")],
+    "raw_lines": [(c, False, c in ("file_name", "text")) for c in ("line_id", "file_name", "line_no", "text")],
+}
+_TARGET_NAMES = ("target", "label", "class", "y", "outcome", "response", "income")
+
+
+def _target_choice(table: str) -> str:
+    cols = _RECORD_SCHEMAS[table]
+    named = [c for c, _, _ in cols if c.lower() in _TARGET_NAMES]
+    if named:
+        c = named[0]
+        is_text = dict((n, t) for n, _, t in cols)[c]
+        return (f"SELECT '{table}' AS table_name, '{c}' AS target, COUNT(DISTINCT {c}) AS n_distinct, "
+                f"{'TRUE' if is_text else 'FALSE'} AS is_text FROM {table}")
+    cands = [(i, c, t) for i, (c, f, t) in enumerate(cols) if not f]
+    counts = " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{c}' AS col, {'TRUE' if t else 'FALSE'} AS is_text, "
+        f"(SELECT COUNT(DISTINCT {c}) FROM {table}) AS nd" for i, c, t in cands)
+    return (f"SELECT '{table}' AS table_name, arg_min(col, pos) AS target, arg_min(nd, pos) AS n_distinct, "
+            f"arg_min(is_text, pos) AS is_text FROM ({counts}) WHERE nd < 30")
+
+
+_TARGETS_CTE = "targets AS (" + " UNION ALL ".join(_target_choice(t) for t in _RECORD_SCHEMAS) + ")"
+
+TARGET_GUESSES = "WITH " + _TARGETS_CTE + " SELECT table_name, target, n_distinct FROM targets"
+
+ANALYZED_UPLOADS = "WITH " + _TARGETS_CTE + ", sizes AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows, {len(cols)} AS n_columns FROM {t}"
+    for t, cols in _RECORD_SCHEMAS.items()) + """)
+SELECT s.table_name, s.n_rows, CAST(s.n_columns AS INTEGER) AS n_columns, t.target,
+       CASE WHEN t.target IS NULL THEN NULL
+            WHEN t.is_text OR t.n_distinct <= 15 THEN 'classification' ELSE 'regression' END AS task
+FROM sizes s LEFT JOIN targets t ON s.table_name = t.table_name
+"""
