@@ -35,7 +35,7 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def text_chunks(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
+def text_chunks(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about ``chars`` characters, which bounds a task's working memory."""
     held, size = [], 0
     for text in texts:

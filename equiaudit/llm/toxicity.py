@@ -22,7 +22,7 @@ from equiaudit.functions.hashing import seeded_hash
 from equiaudit.llm.common import distinct_words, text_chunks, whole_text
 
 _WORD = re.compile(r"\w+")
-STEM_SIZES = range(3, 9)
+STEM_SIZES = (4, 5, 6)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -31,11 +31,11 @@ class Ftrl:
     """Settings of the learner; ``max_rows`` labelled texts at most are drawn for it."""
     alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.1
     epochs: int = 4
     min_texts: int = 3
-    max_rows: int = 10_000
+    max_rows: int = 6_000
     seed: int = 11
 
 
