@@ -25,6 +25,20 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def text_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs``, with at most ``rows`` of them handed to Python at a time from now on in their session.
+
+    The default of 10,000 suits rows of numbers; that many long texts would not fit a worker's memory.
+    """
+    conf = docs.sparkSession.conf
+    if int(conf.get(BATCH_ROWS)) > rows:
+        conf.set(BATCH_ROWS, rows)
+    return docs
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, with their lineage cut.
 

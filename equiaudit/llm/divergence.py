@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import stored, words_of
+from equiaudit.llm.common import stored, text_batches, words_of
 
 #: Common function words by language code.
 COMMON_WORDS = {
@@ -132,7 +132,7 @@ def quality_verdicts(docs: DataFrame, max_char_distance: float = 0.25, max_word_
     profile = F.pandas_udf(lambda texts: pd.DataFrame(
         [describe(t) for t in texts], columns=[c.split()[0] for c in PROFILE.split(", ")]), PROFILE)
     profiles = stored(
-        docs.select("doc_id", "lang", profile("text").alias("p")).select("doc_id", "lang", "p.*")
+        text_batches(docs).select("doc_id", "lang", profile("text").alias("p")).select("doc_id", "lang", "p.*")
         .withColumn("base_failed", (F.col("n_words") < 10)
                     | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
     references = language_references(profiles)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equiaudit.llm.common import text_batches
 from equiaudit.llm.divergence import COMMON_WORDS
 
 #: Elements whose content is never part of the main text.
@@ -176,5 +177,5 @@ def extract_main_text(pages: DataFrame, limits: Limits = Limits()) -> DataFrame:
     Columns of those two names are replaced; the others stay as they are.
     """
     extract = F.pandas_udf(lambda pages: pd.Series([main_text(p, limits) for p in pages], dtype=object), "string")
-    return (pages.withColumn("text", extract("html"))
+    return (text_batches(pages).withColumn("text", extract("html"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -13,7 +13,7 @@ from equiaudit.sources.tables import read_table
 DOCUMENTS, LABELS, PAGES = "documents", "labels", "pages"
 
 #: How strongly each column's shares are evened out in the training mix; 1 leaves them as they are.
-MIX = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+MIX = {"source": 0.8, "lang": 0.9, "topic": 1.0}
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

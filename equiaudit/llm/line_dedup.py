@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import stored, whole_text
+from equiaudit.llm.common import stored, text_batches, whole_text
 
 #: Code points from which on a line counts as shared content.
 MIN_CHARS = 10
@@ -122,7 +122,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     """Each document's distinct line keys as rows (doc_id, key)."""
     keys = F.pandas_udf(lambda texts: pd.Series(
         [list({k for k in map(line_key, _lines(t)) if k}) for t in texts], dtype=object), "array<binary>")
-    return docs.select("doc_id", F.explode(keys(whole_text())).alias("key"))
+    return text_batches(docs).select("doc_id", F.explode(keys(whole_text())).alias("key"))
 
 
 def _sharded(keys: DataFrame, n_shards: int) -> DataFrame:

@@ -40,30 +40,33 @@ def _key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))
 
 
-def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4,
-                   max_sweeps: int = 50) -> DataFrame:
-    """``cells`` with a ``weight`` whose totals match the shares of every target.
-
-    ``cells`` has one row per combination with its ``tokens``.  A target has
-    its column and a positive ``share``; shares are taken relative to those of
-    the values present.  A value without a share gets weight 0.
+def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float = 0.8, tolerance: float = 1e-3,
+                   max_sweeps: int = 40) -> DataFrame:
+    """``cells`` with the ``weight`` in tokens that each gives to a mix with the target shares.
+
+    ``cells`` has one row per combination with its ``tokens``; no weight is
+    above them.  A target has its column and a positive ``share``, taken
+    relative to those of the values present.  The mix is ``slack`` times the
+    largest that the scarcest value allows: a little room lets other
+    combinations make up for those used in full.
     """
     n_tasks = max(1, -(-cells.count() // CELLS_PER_TASK))
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    size = cells.agg(F.sum("tokens")).first()[0] or 0
     for column, target in targets.items():
-        present = target.join(cells.where("tokens > 0").select(column).distinct(), column)
-        share = present.crossJoin(present.agg(F.sum("share").alias("whole"))) \
-            .select(column, (F.col("share") / F.col("whole")).alias(f"{column} share"))
-        cells = cells.join(share, column, "left")
-    cells = stored(cells.fillna(0.0))
+        held = cells.groupBy(column).agg(F.sum("tokens").alias("held")).where("held > 0").join(target, column)
+        whole = held.agg(F.sum("share")).first()[0] or 1.0
+        wanted = held.select(column, "held", (F.col("share") / whole).alias(f"{column} share"))
+        size = min(size, wanted.agg(F.min(F.col("held") / F.col(f"{column} share"))).first()[0] or 0)
+        cells = cells.join(wanted.drop("held"), column, "left")
+    cells = stored(cells.fillna(0.0).withColumn("weight", F.col("tokens").cast("double")))
     for _ in range(max_sweeps):
         cells = cells.coalesce(n_tasks).withColumn("change", F.lit(0.0))
         for column in targets:
             mass = cells.groupBy(column).agg(F.sum("weight").alias("mass"))
-            factor = F.when(F.col("mass") > 0, F.col(f"{column} share") / F.col("mass")).otherwise(0.0)
+            factor = F.when(F.col("mass") > 0, slack * size * F.col(f"{column} share") / F.col("mass")).otherwise(0.0)
             moved = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
             cells = (cells.join(mass, column).withColumn("change", F.greatest("change", moved))
-                     .withColumn("weight", F.col("weight") * factor).drop("mass"))
+                     .withColumn("weight", F.least(F.col("weight") * factor, "tokens")).drop("mass"))
         cells = stored(cells)
         if (cells.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
             break
@@ -75,9 +78,8 @@ def calibrated_sample(docs: DataFrame, exponents: dict[str, float], seed: int =
     """``docs`` with ``n_tokens``, each document's ``probability`` and whether it is ``sampled``.
 
     ``exponents`` names the columns whose shares are to be met, each tempered by
-    its exponent.  Probabilities are as large as they can be without any above
-    1, which keeps the sample calibrated and as large as possible.  The draw is
-    a seeded hash of ``doc_id``, so repeated rows share it.  Documents whose
+    its exponent.  The sample is about as large as these shares allow without
+    drawing a document twice.  The draw is a seeded hash of ``doc_id``, so repeated rows share it.  Documents whose
     combination has no token at all (null and empty texts) are kept.  Columns
     of the three added names are replaced.
     """
@@ -86,9 +88,8 @@ def calibrated_sample(docs: DataFrame, exponents: dict[str, float], seed: int =
     keyed = docs.withColumns({k: _key(c) for c, k in keys.items()})
     cells = stored(keyed.groupBy(*keys.values()).agg(F.sum("n_tokens").alias("tokens")))
     fitted = fitted_weights(cells, {keys[c]: tempered_shares(cells, keys[c], e) for c, e in exponents.items()})
-    rate = F.col("weight") / F.col("tokens")
-    top = fitted.where("tokens > 0").agg(F.max(rate)).first()[0] or 1.0
-    rates = fitted.select(*keys.values(), F.when(F.col("tokens") > 0, rate / top).otherwise(1.0).alias("probability"))
+    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
+    rates = fitted.select(*keys.values(), rate.alias("probability"))
     if cells.count() <= CELLS_PER_TASK:
         rates = F.broadcast(rates)
     return (keyed.drop("probability").join(rates, list(keys.values())).drop(*keys.values())

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import text_chunks
+from equiaudit.llm.common import text_batches, text_chunks
 
 MARKER = "▁"
 #: Words whose tokens a task remembers before it starts afresh.
@@ -202,7 +202,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     encode = F.pandas_udf(lambda texts: pd.Series(
         [ids for part in text_chunks(texts) for ids in model.encode(part)], dtype=object), "array<int>")
-    return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return text_batches(docs).withColumn("token_ids", encode("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode_tokens(tokens: DataFrame, model: PieceModel) -> DataFrame:

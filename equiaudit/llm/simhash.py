@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import stored, words_of
+from equiaudit.llm.common import stored, text_batches, words_of
 from equiaudit.llm.components import component_labels
 
 SEED = 42
@@ -154,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX
     linked like any other.  Repeated rows each give their row.
     """
     of = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
-    marked = stored(docs.select("doc_id", of("text").alias("fingerprint")))
+    marked = stored(text_batches(docs).select("doc_id", of("text").alias("fingerprint")))
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     roots = component_labels(near_links(distinct, max_bits))
     labelled = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.functions.hashing import seeded_hash
-from equiaudit.llm.common import distinct_words, text_chunks, whole_text
+from equiaudit.llm.common import distinct_words, text_batches, text_chunks, whole_text
 
 _WORD = re.compile(r"\w+")
 STEM_SIZES = (4, 5, 6)
@@ -122,7 +122,7 @@ def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
     are turned into features in parallel and learnt in one task.  Without
     rows of both labels nothing is learnt and every score is 0.
     """
-    rows = labelled.where("toxic is not null").select(whole_text().alias("text"), F.col("toxic").cast("int"))
+    rows = text_batches(labelled).where("toxic is not null").select(whole_text().alias("text"), F.col("toxic").cast("int"))
     total = rows.count()
     share = min(1.0, settings.max_rows / max(total, 1))
     drawn = rows.where(F.pmod(seeded_hash(settings.seed, "text"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -168,5 +168,5 @@ def toxicity_scores(docs: DataFrame, model: Weights) -> DataFrame:
         with np.errstate(over="ignore"):
             return pd.Series(1 / (1 + np.exp(-np.concatenate(sums or [np.array([])]))))
 
-    return (docs.withColumn("score", F.pandas_udf(score, "double")("text"))
+    return (text_batches(docs).withColumn("score", F.pandas_udf(score, "double")("text"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equiaudit.llm.common import text_batches
+
 GRAM = 16
 WINDOW = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -96,5 +98,5 @@ def fingerprints(docs: DataFrame, others: tuple[str, ...] = (), gram: int = GRAM
     names = ["fingerprint", "positions", *(n for o in others for n in (f"{o}_fingerprint", f"near_{o}"))]
     kinds = ["string", "array<int>", *["string", "double"] * len(others)]
     made = F.pandas_udf(compare, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds)))("text", *others)
-    return (docs.withColumn("made fingerprints", made)
+    return (text_batches(docs).withColumn("made fingerprints", made)
             .withColumns({n: F.col(f"`made fingerprints`.`{n}`") for n in names}).drop("made fingerprints"))
