@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 
 def skyline_flags(candidates: DataFrame, gap: str, accuracy: str, tie: Sequence[str],
-                  flag: str = "on_frontier") -> DataFrame:
-    """Flag candidates whose accuracy beats every candidate before them.
+                  flag: str = "on_frontier", by: Sequence[str] = ()) -> DataFrame:
+    """Flag candidates, within each ``by`` key, whose accuracy beats every candidate before them.
 
     Order: gap ascending, accuracy descending, then ``tie`` ascending.  The
     first candidate is always kept; a tie in gap keeps only the most
     accurate, so no kept point is beaten by one with a lower or equal gap.
     """
     order = [F.asc(gap), F.desc(accuracy)] + [F.asc(t) for t in tie]
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.max(F.col(accuracy)).over(w)
     return candidates.withColumn(
         flag, best_before.isNull() | (F.col(accuracy) > best_before))

@@ -8,13 +8,12 @@ computes every rate and gap on those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiaudit.operators import bias, bootstrap, performance as perf, significance
 from equiaudit.operators.datasets import decision_outcomes, unknown_application_counts
 from equiaudit.operators.frontier import non_dominated_flags, skyline_flags
-from equiaudit.operators.groups import group_counts
 from equiaudit.session import run_folder
 from equiaudit.sources.tables import CREDIT, DECISIONS, MODEL_REGISTRY, read_table
 
@@ -107,18 +106,26 @@ def score_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, the (sex, age_group) groups of at least 20 rows, by ascending accuracy."""
-    p = _model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS))
-    return p.filter(F.col("n") >= MODEL_AUDIT_FLOOR).select(
-        "model_id", "sex", "age_group", "n", "accuracy", "recall", "selection_rate"
-    ).orderBy("model_id", "accuracy", "sex", "age_group")
+    """Per model, the (sex, age_group) groups of at least 20 rows, ranked by ascending accuracy.
+
+    Models with fewer than two such groups have no rows.
+    """
+    p = _model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS)).filter(F.col("n") >= MODEL_AUDIT_FLOOR)
+    of_model = Window.partitionBy("model_id")
+    return (p.withColumn("kept", F.count(F.lit(1)).over(of_model))
+            .withColumn("rank", F.row_number().over(of_model.orderBy("accuracy", *SEX_AGE)))
+            .filter(F.col("kept") >= 2)
+            .select("model_id", *SEX_AGE, "n", "n_pos", "accuracy", "recall", "selection_rate", "rank"))
 
 
-def model_audit_with_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_audit_with_floor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per model: dp, eo and accuracy over groups of at least 20 rows.
 
     A model with fewer than two such groups gets an error and null metrics.
+    The kept groups are written to ``kept_groups`` in ``out_dir``.
     """
+    out_dir = out_dir or run_folder(spark, "model_audit")
+    kept_group_performance(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/kept_groups")
     p = _model_perf(audited_decisions(spark, data_dir, AUDIT_COLUMNS))
     models = p.select("model_id").distinct()
     kept = perf.gaps(p.filter(F.col("n") >= MODEL_AUDIT_FLOOR), ["model_id"])
@@ -195,7 +202,30 @@ def unknown_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited decisions per (sex, age_group), largest first."""
-    return group_counts(audited_decisions(spark, data_dir), list(SEX_AGE))
+    counts = audited_decisions(spark, data_dir, AUDIT_COLUMNS).groupBy(*SEX_AGE).agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), *SEX_AGE)))
+
+
+def branch_model_frontier(spark: SparkSession, data_dir: str, floor: int = MODEL_AUDIT_FLOOR) -> DataFrame:
+    """Per branch, each model's dp over sex and accuracy, and whether it is on the branch's frontier.
+
+    A model competes with at least ``floor`` rows of each sex; the flag is null
+    for the others.  ``on_overall`` is its place on the frontier of all rows.
+    """
+    of_sex = lambda sex: F.col("sex") == sex
+    rate = lambda sex: F.avg(F.when(of_sex(sex), F.col("pred")))
+    models = (audited_decisions(spark, data_dir, (*AUDIT_COLUMNS, "branch_id")).groupBy("branch_id", "model_id")
+              .agg(F.count_if(of_sex("Female")).alias("n_female"), F.count_if(of_sex("Male")).alias("n_male"),
+                   F.round(F.coalesce(F.abs(rate("Female") - rate("Male")), F.lit(0.0)), 12).alias("dp"),
+                   F.round(F.avg((F.col("pred") == F.col("y")).cast("double")), 12).alias("accuracy")))
+    competes = F.least("n_female", "n_male") >= floor
+    flagged = skyline_flags(models.filter(competes), "dp", "accuracy", ["model_id"], by=["branch_id"])
+    overall = model_fairness_frontier(spark, data_dir).select("model_id", F.col("on_frontier").alias("on_overall"))
+    registry = read_table(spark, data_dir, MODEL_REGISTRY).select("model_id", F.col("mitigation").isNotNull().alias("mitigated"))
+    return (flagged.unionByName(models.filter(~competes), allowMissingColumns=True)
+            .join(overall, "model_id", "left").join(registry, "model_id", "left")
+            .select("branch_id", "model_id", "n_female", "n_male", "dp", "accuracy", "on_frontier", "on_overall",
+                    F.coalesce("mitigated", F.lit(False)).alias("mitigated")))
 
 
 # ---------------------------------------------------------------------------
@@ -275,7 +305,8 @@ def _report_pair(spark: SparkSession) -> DataFrame:
 
 
 def report_shared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shared_application_rows(audited_decisions(spark, data_dir), _report_pair(spark))
+    rows = audited_decisions(spark, data_dir).filter(F.col("model_id").isin(REPORT_BEFORE, REPORT_AFTER))
+    return shared_application_rows(rows, _report_pair(spark))
 
 
 def mitigation_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,12 +468,16 @@ def branch_ifs_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ifs_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per mitigated model: signed-rank test of its monthly IFS against its parent's."""
+    """Per mitigated model: signed-rank test of its monthly IFS against its parent's.
+
+    Every model that shares applications with its parent has a row, also
+    without a month in which both have an IFS.
+    """
     shared = shared_application_rows(audited_decisions(spark, data_dir), mitigation_pairs(spark, data_dir))
     shared = shared.withColumn("month", F.trunc(F.col("decided_at").cast("date"), "month"))
     pairs = _stage_ifs(shared, ["model_id", "month"])
-    models = mitigation_pairs(spark, data_dir).select("model_id")
+    models = shared.select("model_id").distinct()
     tested = significance.paired_test(pairs, by=["model_id"])
-    return models.join(tested, "model_id", "inner").select(
-        "model_id", "n_pairs", "statistic", "p_two_tailed", "p_one_tailed", "significant", "mean_diff",
+    return models.join(tested, "model_id", "left").select(
+        "model_id", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "statistic", "p_two_tailed", "p_one_tailed", "significant", "mean_diff",
         "cohens_d", "effect")

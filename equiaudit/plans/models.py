@@ -170,7 +170,7 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
             neighbours.release_cache()
             results.append((name, i, m.accuracy, m.f1_weighted, m.score, None))
         except Exception as exc:
-            results.append((name, i, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+            results.append((name, i, None, None, None, f"{type(exc).__name__}: {exc}"))
     ranked = sorted(results, key=lambda r: (r[4] is None, -(r[4] or 0.0), r[1]))
     rows = [(r[0], r[2], r[3], r[4], k + 1, k == 0 and r[4] is not None, r[5]) for k, r in enumerate(ranked)]
     best = ranked[0][0]

@@ -33,18 +33,19 @@ CREDIT_FIELDS = (
     ("existing_credits", "int"), ("job", "string"), ("liable_people", "int"),
     ("telephone", "string"), ("foreign_worker", "string"), ("credit_risk", "int"),
 )
-# Text that stands for a missing value in uploaded CSV files (compared after trimming).
-CSV_NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
-    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+# Text that stands for a missing value in screening uploads (compared after trimming).
+SCREENING_NULL_TOKENS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#NA", "#N/A",
 )
+# The same for CSV files in general, which may also come from spreadsheets.
+CSV_NULL_TOKENS = (*SCREENING_NULL_TOKENS, "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 # Census files mark an unknown value with this token.
 UNKNOWN_TOKEN = "?"
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A comma that is followed by an even number of double quotes lies outside quotes.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a CSV line is split; no text file holds this control character.
+FIELD_MARK = "\x1f"
 
 
 @dataclass
@@ -105,21 +106,27 @@ def parse_credit_lines(lines: DataFrame, prefix: str = "credit/") -> Parsed:
     return _split_and_check(lines_of(lines, prefix), " ", CREDIT_FIELDS, lambda f: f)
 
 
-def _clean_field(p: Column) -> Column:
-    """One CSV field: enclosing double quotes removed, blanks trimmed,
-    missing-value tokens turned into null."""
-    t = F.trim(p)
-    inner = F.when(t.rlike(r'^".*"$'), F.regexp_extract(t, r'^"(.*)"$', 1)).otherwise(t)
-    v = F.trim(inner)
-    return F.when(v.isin(*CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
+def csv_fields(text: Column, null_tokens: Sequence[str] = SCREENING_NULL_TOKENS, trim: bool = True) -> Column:
+    """Fields of a CSV line: split at commas outside double quotes, enclosing quotes removed.
 
+    A field that is a null token after trimming is null; others are trimmed
+    only with ``trim``.  The line is cut at its quotes and the commas of every
+    other piece are marked, so the time grows with its length alone.
+    """
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_MARK))).otherwise(piece))
+
+    def clean(field: Column) -> Column:
+        t = F.trim(field)
+        quoted = (F.char_length(t) > 1) & t.startswith('"') & t.endswith('"')
+        inner = F.when(quoted, F.substring(t, F.lit(2), F.char_length(t) - 2)).otherwise(field)
+        return F.when(~F.trim(inner).isin(*null_tokens), F.trim(inner) if trim else inner)
 
-def csv_fields(text: Column) -> Column:
-    """Fields of a CSV line: split at commas outside double quotes, then cleaned."""
-    return F.transform(F.split(text, COMMA_OUTSIDE_QUOTES, -1), _clean_field)
+    return F.transform(F.split(F.array_join(pieces, '"'), FIELD_MARK, -1), clean)
 
 
-def headed_csv_lines(lines: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+def headed_csv_lines(lines: DataFrame, prefix: str, null_tokens: Sequence[str] = SCREENING_NULL_TOKENS,
+                     trim: bool = True) -> tuple[DataFrame, DataFrame]:
     """Data lines of CSV files with a header line, each with its file's field names.
 
     Returns (data, headers): data has file_name, line_no, text, names (array)
@@ -134,7 +141,7 @@ def headed_csv_lines(lines: DataFrame, prefix: str) -> tuple[DataFrame, DataFram
         headers, "file_name").filter(F.trim(F.col("text")) != F.trim(F.col("_header")))
     data = data.select(
         "file_name", "line_no", "text", "names",
-        csv_fields(F.col("text")).alias("values"))
+        csv_fields(F.col("text"), null_tokens, trim).alias("values"))
     return data, headers.drop("_header")
 
 
