@@ -28,6 +28,10 @@ COMMON_WORDS = {
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 _SLOT = {w.encode(): i for i, w in enumerate(VOCABULARY)}
 
+#: Times the references are taken anew from the documents of
+#: below-average distance, so that noise leaves them.
+REFINEMENTS = 2
+
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -117,7 +121,21 @@ def language_references(profiles: DataFrame) -> dict[str, tuple[np.ndarray, np.n
     return {r.lang: tuple(np.array(x, dtype=float) / max(sum(x), 1) for x in (r.chars, r.words)) for r in rows}
 
 
-def quality_verdicts(docs: DataFrame, max_char_distance: float = 0.25, max_word_distance: float = 0.45,
+def _measured(profiles: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """The profiles with both distances from the nearest reference; 0 without any reference."""
+    def nearest(char_classes: pd.Series, common_words: pd.Series) -> pd.DataFrame:
+        chars, words = _shares(char_classes), _shares(common_words)
+        each = [(js_distance(chars, c), js_distance(words, w)) for c, w in references.values()]
+        return pd.DataFrame({"chars": np.min([c for c, _ in each], axis=0),
+                             "words": np.min([w for _, w in each], axis=0)})
+
+    if not references:
+        return profiles.withColumn("distance", F.struct(F.lit(0.0).alias("chars"), F.lit(0.0).alias("words")))
+    distance = F.pandas_udf(nearest, "chars double, words double")
+    return profiles.withColumn("distance", distance("char_classes", "common_words"))
+
+
+def quality_verdicts(docs: DataFrame, max_char_distance: float = 0.18, max_word_distance: float = 0.45,
                      min_chars: int = 200, min_words: int = 50) -> DataFrame:
     """One row per document with its counts, distances and whether it is kept.
 
@@ -135,19 +153,13 @@ def quality_verdicts(docs: DataFrame, max_char_distance: float = 0.25, max_word_
         text_batches(docs).select("doc_id", "lang", profile("text").alias("p")).select("doc_id", "lang", "p.*")
         .withColumn("base_failed", (F.col("n_words") < 10)
                     | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
-    references = language_references(profiles)
-
-    def nearest(char_classes: pd.Series, common_words: pd.Series) -> pd.DataFrame:
-        chars, words = _shares(char_classes), _shares(common_words)
-        each = [(js_distance(chars, c), js_distance(words, w)) for c, w in references.values()]
-        return pd.DataFrame({"chars": np.min([c for c, _ in each], axis=0),
-                             "words": np.min([w for _, w in each], axis=0)})
-
-    distance = (F.pandas_udf(nearest, "chars double, words double")("char_classes", "common_words") if references
-                else F.struct(F.lit(0.0).alias("chars"), F.lit(0.0).alias("words")))
+    measured = _measured(profiles, language_references(profiles))
+    for _ in range(REFINEMENTS):
+        mean = measured.where("not base_failed").agg(F.avg("distance.chars")).first()[0] or 0.0
+        typical = measured.where(F.col("distance.chars") <= mean)
+        measured = _measured(profiles, language_references(typical))
     strange = (((F.col("word_chars") >= min_chars) & (F.col("char_distance") > max_char_distance))
                | ((F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)))
-    return (profiles.withColumn("distance", distance)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+    return (measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     F.col("distance.chars").alias("char_distance"), F.col("distance.words").alias("word_distance"))
             .withColumn("kept", ~F.col("base_failed") & ~strange))
