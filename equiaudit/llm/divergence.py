@@ -2,8 +2,8 @@
 
 Two histograms describe a document: shares of character classes, and shares of
 the most common words of the known languages.  The references are the same
-histograms summed over all documents of a language that pass the plain
-counting rules.  A document whose Jensen-Shannon distance from every
+histograms summed over the typical documents of a language: those that pass
+the plain counting rules and lie near its median.  A document whose Jensen-Shannon distance from every
 language's reference is too large is not running text.
 """
 
@@ -28,10 +28,6 @@ COMMON_WORDS = {
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 _SLOT = {w.encode(): i for i, w in enumerate(VOCABULARY)}
 
-#: Times the references are taken anew from the documents of
-#: below-average distance, so that noise leaves them.
-REFINEMENTS = 2
-
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -108,17 +104,21 @@ def _shares(counts: pd.Series) -> np.ndarray:
     return table / np.maximum(table.sum(axis=1, keepdims=True), 1)
 
 
-def language_references(profiles: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def language_references(profiles: DataFrame, robust: bool = False) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Shares of character classes and common words per known language.
 
-    Sums over every document that passes the counting rules; one row per
-    language of ``COMMON_WORDS`` reaches the driver.
+    Sums over every document that passes the counting rules; with ``robust``,
+    character classes have their median share instead, which noise in fewer than
+    half of the documents hardly moves.  One row per language of
+    ``COMMON_WORDS`` reaches the driver.
     """
+    n_chars = F.aggregate("char_classes", F.lit(0).cast("long"), lambda a, b: a + b)
+    median = F.array(*(F.percentile_approx(F.col("char_classes")[i] / n_chars, 0.5) for i in range(_N_CLASSES)))
     total = lambda column, size: F.array(*(F.sum(F.col(column)[i]) for i in range(size)))
     rows = (profiles.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
-            .groupBy("lang").agg(total("char_classes", _N_CLASSES).alias("chars"),
+            .groupBy("lang").agg((median if robust else total("char_classes", _N_CLASSES)).alias("chars"),
                                  total("common_words", len(VOCABULARY) + 1).alias("words")).collect())
-    return {r.lang: tuple(np.array(x, dtype=float) / max(sum(x), 1) for x in (r.chars, r.words)) for r in rows}
+    return {r.lang: tuple(np.array(x, dtype=float) / (sum(x) or 1) for x in (r.chars, r.words)) for r in rows}
 
 
 def _measured(profiles: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -153,11 +153,9 @@ def quality_verdicts(docs: DataFrame, max_char_distance: float = 0.18, max_word_
         text_batches(docs).select("doc_id", "lang", profile("text").alias("p")).select("doc_id", "lang", "p.*")
         .withColumn("base_failed", (F.col("n_words") < 10)
                     | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
-    measured = _measured(profiles, language_references(profiles))
-    for _ in range(REFINEMENTS):
-        mean = measured.where("not base_failed").agg(F.avg("distance.chars")).first()[0] or 0.0
-        typical = measured.where(F.col("distance.chars") <= mean)
-        measured = _measured(profiles, language_references(typical))
+    measured = _measured(profiles, language_references(profiles, robust=True))
+    mean = measured.where("not base_failed").agg(F.avg("distance.chars")).first()[0] or 0.0
+    measured = _measured(profiles, language_references(measured.where(F.col("distance.chars") <= mean)))
     strange = (((F.col("word_chars") >= min_chars) & (F.col("char_distance") > max_char_distance))
                | ((F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)))
     return (measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
