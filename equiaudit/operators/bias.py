@@ -213,7 +213,12 @@ def bias_summary(df: DataFrame, groups: Sequence[str], outcome: str, min_n: int,
     The cell table is computed once; Spark reuses its shuffle for every
     metric derived from it.
     """
-    cells = outcome_cells(df, groups, outcome, by)
+    return summary_of_cells(outcome_cells(df, groups, outcome, by), groups, outcome, min_n, ifs_min_n, by)
+
+
+def summary_of_cells(cells: DataFrame, groups: Sequence[str], outcome: str, min_n: int,
+                     ifs_min_n: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """``bias_summary`` from a count table that is already there."""
     stats = stats_from_cells(cells, groups, outcome, by)
     parity = parity_from_stats(stats, groups, min_n, by)
     mi = mutual_information_from_cells(cells, groups, outcome, by)

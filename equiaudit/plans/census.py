@@ -13,6 +13,7 @@ from equiaudit.functions.columns import group_label
 from equiaudit.operators import bias, bootstrap, drift
 from equiaudit.operators.datasets import prepare_income
 from equiaudit.operators.groups import filter_min_group
+from equiaudit.operators.subgroups import compounded_gaps
 from equiaudit.session import run_folder
 from equiaudit.sources.tables import CENSUS, read_table
 
@@ -109,6 +110,11 @@ def income_reweighing(spark: SparkSession, data_dir: str) -> DataFrame:
         "sex", "race", "income", "n", "weight")
 
 
+def income_compounded_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-50K rates of all combinations of sex, race and native country, with those below every broader group."""
+    return compounded_gaps(prepared_income(spark, data_dir), ("sex", "race", "native_country"), "income", FILTER_FLOOR)
+
+
 def census_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw census row with its intersectional sex and race label."""
     census = read_table(spark, data_dir, CENSUS)

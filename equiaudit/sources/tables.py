@@ -15,6 +15,8 @@ DECISIONS = "decisions"
 RAW_LINES = "raw_lines"
 MODEL_REGISTRY = "model_registry"
 AUDIT_CONFIGS = "audit_configs"
+UPLOAD_FILES = "upload_files"
+UPLOAD_LINES = "upload_lines"
 
 RECORD_TABLES = (CENSUS, SCREENINGS, CREDIT, DECISIONS, RAW_LINES)
 
