@@ -8,10 +8,11 @@
   whose position becomes the code (-1 for a value unseen in training);
 * the mean and population deviation of every imputed, encoded column.
 
-``TablePrepModel.transform`` is one projection, so it runs inside
-whole-stage code generation and scores any number of rows.  Both stages save
-and load with a pipeline.  The fitted statistics are bounded by the number
-of columns and categories, which the ``maxCategories`` guard keeps in check.
+``TablePrepModel.transform`` is a projection inside whole-stage code
+generation and scores any number of rows.  Both stages save
+and load with a pipeline.  Text columns with more than ``LITERAL_CATEGORIES``
+values are encoded by a join with their value table instead of a literal map.
+The model holds every category, so columns of free text are no features.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.operators.prepare import imputation_values, impute
-from equiaudit.operators.profile import distinct_counts
 
 UNSEEN_CODE = -1
+LITERAL_CATEGORIES = 1000
 
 
 class _PrepParams(Params):
@@ -38,57 +39,37 @@ class _PrepParams(Params):
                      typeConverter=TypeConverters.toListString)
     scale = Param(Params._dummy(), "scale", "z-score the prepared columns",
                   typeConverter=TypeConverters.toBoolean)
-    maxCategories = Param(Params._dummy(), "maxCategories", "most distinct values a text column may have",
-                          typeConverter=TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(numericCols=[], textCols=[], scale=True, maxCategories=10000)
+        self._setDefault(numericCols=[], textCols=[], scale=True)
 
 
 class TablePrep(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
     """Impute, encode and scale feature columns; statistics from the fitted rows."""
 
     @keyword_only
-    def __init__(self, *, numericCols=None, textCols=None, scale=True, maxCategories=10000):
+    def __init__(self, *, numericCols=None, textCols=None, scale=True):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "TablePrepModel":
         numeric = self.getOrDefault(self.numericCols)
         text = self.getOrDefault(self.textCols)
-        limit = self.getOrDefault(self.maxCategories)
         fills = imputation_values(df, numeric, text)
         imputed = impute(df.select(*numeric, *text), fills, numeric, text)
         codes = {}
         if text:
-            if not _small_enough(imputed, text, limit):
-                raise ValueError(f"a text column has more than {limit} distinct values")
             row = imputed.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in text]).collect()[0]
             codes = {c: list(row[c]) for c in text}
-        encoded = imputed.select(*[F.col(c) for c in numeric], *[_encode(c, codes[c]) for c in text])
+        fitted = dict(numericCols=numeric, textCols=text, fills=json.dumps(fills), codes=json.dumps(codes))
         stats = {}
         if self.getOrDefault(self.scale):
+            encoded = TablePrepModel(scale=False, stats="{}", **fitted).transform(df.select(*numeric, *text))
             agg = encoded.agg(*[F.avg(c).alias(f"m_{c}") for c in numeric + text],
-                              *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in numeric + text]
-                              ).collect()[0]
+                              *[F.stddev_pop(c).alias(f"s_{c}") for c in numeric + text]).collect()[0]
             stats = {c: [agg[f"m_{c}"], agg[f"s_{c}"]] for c in numeric + text}
-        model = TablePrepModel(numericCols=numeric, textCols=text, scale=self.getOrDefault(self.scale),
-                               fills=json.dumps(fills), codes=json.dumps(codes), stats=json.dumps(stats))
-        return self._copyValues(model)
-
-
-def _small_enough(df: DataFrame, cols: list[str], limit: int) -> bool:
-    counts = distinct_counts(df, cols)
-    return all(counts[c] <= limit for c in cols)
-
-
-def _encode(col: str, values: list[str]) -> Column:
-    """Position of the value in the fitted sorted list; -1 when unseen."""
-    if not values:
-        return F.lit(UNSEEN_CODE).cast("double").alias(col)
-    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    return F.coalesce(F.element_at(mapping, F.col(col)), F.lit(UNSEEN_CODE)).cast("double").alias(col)
+        return self._copyValues(TablePrepModel(scale=self.getOrDefault(self.scale), stats=json.dumps(stats), **fitted))
 
 
 class TablePrepModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -101,45 +82,49 @@ class TablePrepModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWri
                   typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, numericCols=None, textCols=None, scale=True, maxCategories=10000,
+    def __init__(self, *, numericCols=None, textCols=None, scale=True,
                  fills="{}", codes="{}", stats="{}"):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def prepared_columns(self) -> dict[str, Column]:
+    def _transform(self, df: DataFrame) -> DataFrame:
         numeric = self.getOrDefault(self.numericCols)
         text = self.getOrDefault(self.textCols)
-        fills = json.loads(self.getOrDefault(self.fills))
-        codes = json.loads(self.getOrDefault(self.codes))
-        stats = json.loads(self.getOrDefault(self.stats))
-        out = {}
-        for c in numeric:
-            out[c] = F.coalesce(F.col(c).cast("double"), F.lit(fills[c]).cast("double"))
+        fitted = self.statistics()
+        fills, codes, stats = fitted["fills"], fitted["codes"], fitted["stats"]
+        others = [F.col(c) for c in df.columns if c not in {*numeric, *text}]
+        out = {c: F.coalesce(F.col(c).cast("double"), F.lit(fills[c]).cast("double")) for c in numeric}
         for c in text:
             filled = F.coalesce(F.col(c).cast("string"), F.lit(fills[c]))
-            if codes[c]:
-                mapping = F.create_map(*[x for i, v in enumerate(codes[c]) for x in (F.lit(v), F.lit(i))])
-                out[c] = F.coalesce(F.element_at(mapping, filled), F.lit(UNSEEN_CODE)).cast("double")
+            if len(codes[c]) > LITERAL_CATEGORIES:
+                df = df.join(_value_table(df, c, codes[c]), filled == F.col(f"_value_{c}"), "left")
+                code = F.col(f"_code_{c}")
             else:
-                out[c] = F.lit(float(UNSEEN_CODE))
+                code = _literal_code(filled, codes[c])
+            out[c] = F.coalesce(code, F.lit(UNSEEN_CODE)).cast("double")
         if self.getOrDefault(self.scale):
-            for c, col in list(out.items()):
-                mean, dev = stats[c]
-                if mean is None or dev is None:
-                    out[c] = F.lit(None).cast("double")
-                elif dev == 0:
-                    out[c] = F.lit(0.0)
-                else:
-                    out[c] = (col - F.lit(mean)) / F.lit(dev)
-        return out
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        prepared = self.prepared_columns()
-        keep = [F.col(c) for c in df.columns if c not in prepared]
-        return df.select(*keep, *[col.alias(c) for c, col in prepared.items()])
+            out = {c: _scaled(col, *stats[c]) for c, col in out.items()}
+        return df.select(*others, *[col.alias(c) for c, col in out.items()])
 
     def statistics(self) -> dict:
         """The fitted fills, codes, means and deviations."""
         return {"fills": json.loads(self.getOrDefault(self.fills)),
                 "codes": json.loads(self.getOrDefault(self.codes)),
                 "stats": json.loads(self.getOrDefault(self.stats))}
+
+
+def _literal_code(value: Column, values: list[str]) -> Column:
+    """Position of the value in the fitted sorted list; null when unseen."""
+    if not values:
+        return F.lit(None).cast("int")
+    return F.element_at(F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]), value)
+
+
+def _value_table(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], f"`_value_{col}` string, `_code_{col}` int")
+
+
+def _scaled(col: Column, mean: float | None, dev: float | None) -> Column:
+    if mean is None or dev is None:
+        return F.lit(None).cast("double")
+    return F.lit(0.0) if dev == 0 else (col - F.lit(mean)) / F.lit(dev)

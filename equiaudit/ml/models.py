@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.ml.features import TablePrep
-from equiaudit.operators import sampling
 
 FEATURES_COL = "features"
 LABEL_COL = "y"
@@ -141,11 +140,3 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFra
     out = model.transform(rows)
     prob = positive_probability()
     return out.select(*keep, prob.alias("prob"), (prob >= DECISION_CUT).cast("int").alias("pred"))
-
-
-def split_train_test(rows: DataFrame, key: str, train_fraction: float = TRAIN_FRACTION,
-                     seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Exactly round(train_fraction * n) train rows, chosen by seed and key only."""
-    flagged = sampling.holdout_split(rows, [key], train_fraction, seed)
-    return (flagged.filter(F.col("split") == "train").drop("split"),
-            flagged.filter(F.col("split") == "test").drop("split"))

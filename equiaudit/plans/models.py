@@ -46,8 +46,16 @@ def labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
         M.LABEL_COL, (F.col("credit_risk") == 2).cast("int"))
 
 
+def _stored_split(rows: DataFrame, key: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows, written once to the shared folder: a fit reads them many times."""
+    path = run_folder(rows.sparkSession, job)
+    sampling.holdout_split(rows, [key], M.TRAIN_FRACTION, M.SEED).write.partitionBy("split").parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    return tuple(stored.where(F.col("split") == side).select(rows.columns) for side in ("train", "test"))
+
+
 def credit_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return M.split_train_test(labelled_applications(spark, data_dir), "app_id")
+    return _stored_split(labelled_applications(spark, data_dir), "app_id", "credit_split")
 
 
 def fit_credit_logistic(train: DataFrame, c: float = M.LOGISTIC_C) -> PipelineModel:
@@ -185,7 +193,7 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
 
 def screening_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = read_table(spark, data_dir, SCREENINGS).withColumn("label", F.col("decile_score").cast("double"))
-    return M.split_train_test(rows, "screening_id")
+    return _stored_split(rows, "screening_id", "screening_split")
 
 
 def _regression_scores(spark: SparkSession, data_dir: str, learner) -> DataFrame:
