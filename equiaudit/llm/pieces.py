@@ -136,7 +136,7 @@ class PieceModel:
             scores[order] = np.log(zipf / zipf.sum())
         scores[byte_ids] = scores[list(pieces.values())].min() - 10
         crossing = any(b" " in p.lstrip(b" ") or b"\n" in p for p in pieces)
-        return cls(Trie.of(pieces), scores, written, byte_ids, r"(?s).+" if crossing else r"\n| *[^ \n]+| +")
+        return cls(Trie.of(pieces), scores, written, byte_ids, r"(?s).+" if crossing else r" *[^ \n]+|\n| +")
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The best pieces of each word: all ids in a row, and where each word's begin (one more than the words)."""
@@ -151,7 +151,8 @@ class PieceModel:
         start, end = np.r_[start, alone], np.r_[end, alone + 1]
         piece = np.r_[piece, self.byte_ids[text[alone]]]
         offset = start - first[word[start]]
-        order = np.argsort(offset, kind="stable")
+        # Offsets of 16 bits are sorted by their digits, in linear time.
+        order = np.argsort(offset.astype(np.uint16) if sizes.max(initial=0) < 65536 else offset, kind="stable")
         start, end, piece = start[order], end[order], piece[order]
         steps = np.r_[0, np.cumsum(np.bincount(offset))]
         # One more place than bytes per word: the place before each byte, and the word's end.
@@ -166,15 +167,19 @@ class PieceModel:
             best[to], came[to], by[to] = score[better], place_start[a:b][better], piece[a:b][better]
         at, owner = first[1:] + np.arange(len(words)), np.arange(len(words))
         home = first[:-1] + owner
-        ids, owners = [], []
+        taken = []  # per step back from the words' ends: the piece ids, and whose they are
+        count = np.zeros(len(words), dtype=np.int64)
         while len(at):
             going = at > home[owner]
             at, owner = at[going], owner[going]
-            ids.append(by[at])
-            owners.append(owner)
+            taken.append((by[at], owner))
+            count[owner] += 1
             at = came[at]
-        ids, owners = np.concatenate(ids or [owner])[::-1], np.concatenate(owners or [owner])[::-1]
-        return ids[np.argsort(owners, kind="stable")], np.r_[0, np.cumsum(np.bincount(owners, minlength=len(words)))]
+        begin = np.r_[0, np.cumsum(count)]
+        ids = np.empty(begin[-1], dtype=np.int32)
+        for step, (piece, owner) in enumerate(taken, 1):
+            ids[begin[owner + 1] - step] = piece
+        return ids, begin
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; a word is searched when it is first met."""
@@ -185,13 +190,13 @@ class PieceModel:
             self.known.clear()
         new = list(set().union(*parts).difference(self.known))
         ids, first = self.encode_words([w.encode("utf-8", "surrogatepass") for w in new])
-        ids, first = ids.astype(np.int32).tobytes(), (4 * first).tolist()
+        ids, first = ids.tobytes(), (4 * first).tolist()
         self.known.update((w, ids[a:b]) for w, a, b in zip(new, first, first[1:]))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.int32) for p in parts]
 
     def decode(self, ids) -> str:
         """The text of the ids, without the blank that encoding put before it."""
-        return b"".join([self.written[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.written.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
