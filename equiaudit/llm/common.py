@@ -49,6 +49,24 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+#: A frequent key has over one in so many rows, so there are fewer such keys than this.
+FREQUENT = 1000
+
+
+def join_hot_keys(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per ``key`` and their number in ``rows``, ``n_rows``.
+
+    Values of frequent keys are sent to wherever their rows lie; only the rest
+    is shuffled, so no task gets all rows of a key that a third of them share.
+    Both frames are read twice and best stored.
+    """
+    limit = (values.agg(F.sum("n_rows")).first()[0] or 0) / FREQUENT
+    often = F.broadcast(values.where(F.col("n_rows") > limit).drop("n_rows"))
+    seldom = values.where(F.col("n_rows") <= limit).drop("n_rows")
+    others = rows.join(often.select(key), key, "left_anti")
+    return rows.join(often, key).unionByName(others.join(seldom, key))
+
+
 def text_chunks(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about ``chars`` characters, which bounds a task's working memory."""
     held, size = [], 0

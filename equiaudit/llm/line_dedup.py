@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import stored, text_batches, whole_text
+from equiaudit.llm.common import join_hot_keys, stored, text_batches, whole_text
 
 #: Code points from which on a line counts as shared content.
 MIN_CHARS = 10
@@ -221,9 +221,10 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFr
     index = index or index_documents(docs)
     known = docs.where(F.col("doc_id").isNotNull())
     lines = stored(_possibly_shared(document_lines(known), index))
-    owners = (lines.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("key", "owner"))
-    dropped = (lines.join(owners, "key").where("doc_id > owner")
+    owners = stored(lines.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
+                                             F.count(F.lit(1)).alias("n_rows"))
+                    .where("owner < last").drop("last"))
+    dropped = (join_hot_keys(lines, owners, "key").where("doc_id > owner")
                .groupBy("doc_id").agg(F.collect_set("key").alias("dropped lines")))
 
     def clean(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:

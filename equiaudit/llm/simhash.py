@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.llm.common import stored, text_batches, words_of
+from equiaudit.llm.common import join_hot_keys, stored, text_batches, words_of
 from equiaudit.llm.components import component_labels
 
 SEED = 42
@@ -155,11 +155,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX
     """
     of = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
     marked = stored(text_batches(docs).select("doc_id", of("text").alias("fingerprint")))
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_rows")))
     roots = component_labels(near_links(distinct, max_bits))
     labelled = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                 .withColumn("root", F.coalesce("root", "fingerprint")))
     first = labelled.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    ids = labelled.join(first, "root").select("fingerprint", "component_id")
-    return (marked.join(ids, "fingerprint")
+    ids = stored(labelled.join(first, "root").select("fingerprint", "component_id", "n_rows"))
+    return (join_hot_keys(marked, ids, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
