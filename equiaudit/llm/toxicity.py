@@ -51,6 +51,13 @@ def _hashes(names: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(n) for n in names), dtype=np.uint64, count=len(names))
 
 
+def _among(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is one of the sorted ``wanted`` ones."""
+    if not len(wanted):
+        return np.zeros(len(hashes), dtype=bool)
+    return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+
+
 def text_features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text as (index of the text, hash), only ``wanted`` hashes if given.
 
@@ -64,8 +71,7 @@ def text_features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[n
 
     def keep(rows: np.ndarray, hashes: np.ndarray) -> None:
         if wanted is not None:
-            at = np.minimum(np.searchsorted(wanted, hashes), max(len(wanted) - 1, 0))
-            hit = wanted[at] == hashes if len(wanted) else np.zeros(len(hashes), dtype=bool)
+            hit = _among(wanted, hashes)
             rows, hashes = rows[hit], hashes[hit]
         found.append((rows, hashes))
 
@@ -88,12 +94,14 @@ def text_features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[n
 
 def learn(examples: list[np.ndarray], labels: np.ndarray, settings: Ftrl) -> Weights:
     """FTRL-Proximal over texts given by their feature hashes; the bias is feature 0 and has no penalty."""
-    sizes = np.fromiter(map(len, examples), dtype=np.int64, count=len(examples))
-    features, place, texts = np.unique(np.concatenate(examples), return_inverse=True, return_counts=True)
-    common = texts >= settings.min_texts
-    number = np.where(common, np.cumsum(common), -1)[place]
-    examples = [np.r_[0, x[x > 0]] for x in np.split(number, np.cumsum(sizes)[:-1])]
-    z, n = np.zeros(common.sum() + 1), np.zeros(common.sum() + 1)
+    # Sorted in place: a task holds the rare features only once beside the examples.
+    features = np.concatenate(examples)
+    features.sort()
+    first = np.flatnonzero(np.r_[True, features[1:] != features[:-1]])
+    common = features[first[np.diff(np.r_[first, len(features)]) >= settings.min_texts]]
+    del features, first
+    examples = [np.r_[0, 1 + np.searchsorted(common, x[_among(common, x)])] for x in examples]
+    z, n = np.zeros(len(common) + 1), np.zeros(len(common) + 1)
     l1 = np.full(len(z), settings.l1)
     l1[0] = 0
 
@@ -112,7 +120,7 @@ def learn(examples: list[np.ndarray], labels: np.ndarray, settings: Ftrl) -> Wei
             n[at] += error * error
     w = weights(np.arange(len(z)))
     used = np.flatnonzero(w[1:])
-    return Weights(features[common][used], w[1:][used], float(w[0]))
+    return Weights(common[used], w[1:][used], float(w[0]))
 
 
 def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
