@@ -62,7 +62,8 @@ def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float
     for _ in range(max_sweeps):
         cells = cells.coalesce(n_tasks).withColumn("change", F.lit(0.0))
         for column in targets:
-            mass = cells.groupBy(column).agg(F.sum("weight").alias("mass"))
+            # A merge join of cells in one partition moves nothing; a broadcast in every sweep would fill the executors.
+            mass = cells.groupBy(column).agg(F.sum("weight").alias("mass")).hint("merge")
             factor = F.when(F.col("mass") > 0, slack * size * F.col(f"{column} share") / F.col("mass")).otherwise(0.0)
             moved = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
             cells = (cells.join(mass, column).withColumn("change", F.greatest("change", moved))
