@@ -125,9 +125,9 @@ def forest_regressor(label: str, seed: int = SEED) -> RandomForestRegressor:
                                  featureSubsetStrategy="all", bootstrap=True, **FOREST_QUICK)
 
 
-def boosted_regressor(label: str, seed: int = SEED) -> GBTRegressor:
+def boosted_regressor(label: str, seed: int = SEED, preset: dict = BOOSTED_REGRESSOR) -> GBTRegressor:
     return GBTRegressor(featuresCol=FEATURES_COL, labelCol=label, seed=seed, lossType="squared",
-                        featureSubsetStrategy="all", **BOOSTED_REGRESSOR)
+                        featureSubsetStrategy="all", **preset)
 
 
 def positive_probability(col: str = "probability") -> Column:

@@ -217,6 +217,36 @@ def boosted_decile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression_scores(spark, data_dir, M.boosted_regressor("label"))
 
 
+def regression_leaderboard(spark: SparkSession, data_dir: str, boosted: dict = M.BOOSTED_QUICK,
+                           out_dir: str | None = None) -> DataFrame:
+    """Fit each regressor of the decile score on one split and rank by R-squared on the held-out screenings.
+
+    A failing candidate gets its error text and ranks last; the best model is
+    saved with its preparation.
+    """
+    out_dir = out_dir or run_folder(spark, "regression_leaderboard")
+    train, test = screening_split(spark, data_dir)
+    learners = {"linear": M.linear_regression("label"), "forest": M.forest_regressor("label"),
+                "boosted": M.boosted_regressor("label", preset=boosted)}
+    results, fitted = [], {}
+    for name, learner in learners.items():
+        try:
+            model = M.fit_pipeline(train, SCREENING_SPEC, learner, key="screening_id")
+            m = perf.regression_metrics(model.transform(test), "label", "prediction").first()
+            results.append((name, m.r2, m.rmse, None))
+            fitted[name] = model
+        except Exception as exc:
+            results.append((name, None, None, f"{type(exc).__name__}: {exc}"))
+    # The sort is stable, so the earlier candidate wins a tie.
+    ranked = sorted(results, key=lambda r: (r[3] is not None, r[1] is None, -(r[1] or 0.0)))
+    best = ranked[0][0]
+    if best in fitted:
+        fitted[best].write().overwrite().save(f"{out_dir}/best_{best}")
+    return spark.createDataFrame(
+        [(name, r2, rmse, k, k == 1 and name in fitted, error) for k, (name, r2, rmse, error) in enumerate(ranked, 1)],
+        "model string, r2 double, rmse double, rank int, best boolean, error string")
+
+
 def r_squared(scored: DataFrame) -> float:
     return RegressionEvaluator(labelCol="y", predictionCol="prediction", metricName="r2").evaluate(scored)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -95,6 +96,19 @@ def test_regressors(spark, small_dir):
         assert models.r_squared(job(spark, small_dir)) > 0
 
 
+def test_regression_leaderboard(spark, small_dir, tmp_path):
+    # A negative number of rounds makes the boosted candidate fail.
+    rows = {r.model: r for r in models.regression_leaderboard(
+        spark, small_dir, M.BOOSTED_QUICK | {"maxIter": -1}, str(tmp_path)).collect()}
+    for name, job in (("linear", models.linear_decile_scores), ("forest", models.forest_decile_scores)):
+        assert rows[name].r2 == pytest.approx(models.r_squared(job(spark, small_dir))) and rows[name].error is None
+    assert rows["boosted"].rank == 3 and rows["boosted"].r2 is None and rows["boosted"].error
+    best = max(("linear", "forest"), key=lambda n: rows[n].r2)
+    assert [n for n, r in rows.items() if r.best] == [best] and rows[best].rank == 1
+    _, test = models.screening_split(spark, small_dir)
+    assert PipelineModel.load(f"{tmp_path}/best_{best}").transform(test).count() == test.count()
+
+
 def test_exact_neighbours_match_brute_force(spark, fitted):
     model, train, test = fitted
     scored = {r.app_id: r for r in neighbours.knn_scores(train, test, models.CREDIT_SPEC, "app_id").collect()}
