@@ -2,9 +2,10 @@
 
 The first pass labels each block by its length, link density and share of stop
 words; short blocks between stay undecided.  The second gives them the label
-of their nearest decided neighbours.  Markup that names its role (menus,
-footers, adverts, forms, comments) is left out before, and blocks of an
-``article`` or ``main`` element are taken on its author's word.
+of their decided neighbours.  Markup that names its role (menus, footers,
+adverts, forms, comments) is left out before.  An ``article`` or ``main``
+element is a hint for its undecided blocks only: text outside it can be main
+text, and link lists inside it are not.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ FURNITURE = re.compile(
     r"site-?header|page-?header|share|sharing|social|related|recommended|widget|login|signup|search|pagination|"
     r"pager|contentinfo|complementary|alertdialog)(?![a-z])")
 STOP_WORDS = frozenset(w for words in COMMON_WORDS.values() for w in words)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORD = re.compile(r"\w+")
+#: Letters outside the Latin script, in which all known stop words are written.
+_OTHER_LETTER = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
 
 
 @dataclass
@@ -43,6 +47,7 @@ class Block:
     text: str
     link_chars: int
     in_article: bool
+    title: bool = False
     good: bool | None = None
 
 
@@ -73,6 +78,7 @@ class _Blocks(HTMLParser):
         self.depth: dict[str, int] = {}
         self.pieces: list[str] = []
         self.link_chars = 0
+        self.untitled = False
 
     def _inside(self) -> _Open | None:
         return self.stack[-1] if self.stack else None
@@ -81,7 +87,10 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.pieces).split())
         if text:
             inside = self._inside()
-            self.blocks.append(Block(text, self.link_chars, bool(inside and inside.article)))
+            article = bool(inside and inside.article)
+            title = article and self.untitled and inside.tag in HEADINGS
+            self.untitled = self.untitled and not title
+            self.blocks.append(Block(text, self.link_chars, article, title))
         self.pieces, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -98,6 +107,7 @@ class _Blocks(HTMLParser):
         furniture = tag not in ("html", "body", "main") and bool(named) and bool(FURNITURE.search(named))
         left_out = (bool(outer and outer.left_out) or tag in LEFT_OUT or tag == "header" and not article
                     or hidden or furniture)
+        self.untitled = self.untitled or tag in ("article", "main")
         self.stack.append(_Open(tag, left_out, article or tag in ("article", "main")))
         self.depth[tag] = self.depth.get(tag, 0) + 1
 
@@ -120,25 +130,36 @@ class _Blocks(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
-def first_pass(block: Block, limits: Limits) -> bool | None:
-    """True for main text, False for furniture, None while undecided."""
-    size = len(block.text)
-    if block.link_chars > limits.links * size:
-        return None if block.in_article else False
-    words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if size < limits.short:
-        return None
-    if share >= limits.stop_words or size >= limits.long and share >= limits.few_stop_words:
-        return True
-    return None if block.in_article or size < limits.long else False
+def first_pass(blocks: list[Block], limits: Limits) -> None:
+    """Labels main text True and furniture False; the others stay undecided.
+
+    A lack of stop words tells against a long block only where they can be
+    expected: in Latin script, on a page that has them in another block.  An
+    article's first heading may be a link to the article itself.
+    """
+    unlike = []
+    for block in blocks:
+        size = len(block.text)
+        if block.link_chars > limits.links * size:
+            block.good = None if block.title else False
+        elif size >= limits.short:
+            words = _WORD.findall(block.text.lower())
+            share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+            if share >= limits.stop_words or size >= limits.long and share >= limits.few_stop_words:
+                block.good = True
+            elif size >= limits.long:
+                unlike.append(block)
+    known = any(b.good for b in blocks)
+    for block in unlike:
+        block.good = not known or 2 * len(_OTHER_LETTER.findall(block.text)) > sum(map(str.isalpha, block.text))
 
 
 def second_pass(blocks: list[Block]) -> None:
-    """Undecided blocks take the label of the nearest decided block, main text winning a tie.
+    """Labels the undecided blocks by the decided ones before and after them on the same side of an article's edge.
 
-    Neighbours count only on the same side of an article's edge.  Where none is
-    decided, the blocks of an article are main text and others are not.
+    Outside articles the nearest counts, main text winning a tie, and where
+    none is decided there is no main text.  Inside, a block is main text unless
+    it stands between two pieces of furniture in an article with other text.
     """
     start = 0
     while start < len(blocks):
@@ -147,13 +168,18 @@ def second_pass(blocks: list[Block]) -> None:
             end += 1
         part = blocks[start:end]
         decided = [(i, b.good) for i, b in enumerate(part) if b.good is not None]
+        has_text = any(good for _, good in decided)
         after = 0
         for i, block in enumerate(part):
             while after < len(decided) and decided[after][0] < i:
                 after += 1
             if block.good is None:
                 near = [(abs(i - j), not good) for j, good in decided[max(after - 1, 0):after + 1]]
-                block.good = not min(near)[1] if near else block.in_article
+                if block.in_article:
+                    between = 0 < after < len(decided) and all(bad for _, bad in near)
+                    block.good = not (has_text and between)
+                else:
+                    block.good = bool(near) and not min(near)[1]
         start = end
 
 
@@ -163,11 +189,9 @@ def main_text(html: str | None, limits: Limits = Limits()) -> str:
     parser.feed(html or "")
     parser.close()
     parser.cut()
-    for block in parser.blocks:
-        block.good = first_pass(block, limits)
+    first_pass(parser.blocks, limits)
     second_pass(parser.blocks)
-    marked = any(b.in_article for b in parser.blocks)
-    return " ".join(b.text for b in parser.blocks if b.good and b.in_article == marked)
+    return " ".join(b.text for b in parser.blocks if b.good)
 
 
 def extract_main_text(pages: DataFrame, limits: Limits = Limits()) -> DataFrame:

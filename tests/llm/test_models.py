@@ -103,6 +103,14 @@ PAGES = {
     f"<div id=comments>{STORY}</div><aside>{STORY}</aside><form>Of the form</form><script>var a='<p>of';</script>":
         "Head " + STORY[3:-4] + " Yes. " + STORY[3:-4],
     f"<main><div class='cookie-notice'>{STORY}</div>{STORY}</main>": STORY[3:-4],
+    f"<article><h3><a href=1>Other news</a></h3></article><div>{STORY}{STORY}</div>":
+        "Other news " + STORY[3:-4] + " " + STORY[3:-4],
+    f"<article><h1><a href=1>Head</a></h1>{STORY}<ul><li><a href=2>One</a><li>or<li><a href=3>Two</a></ul>"
+    f"<p>{'Cheap shoes, best price! ' * 12}</p>{STORY}<p>End.</p></article>":
+        "Head " + STORY[3:-4] + " " + STORY[3:-4] + " End.",
+    f"<article><p>{'Это было лучшее время. ' * 12}</p></article>{STORY}":
+        ("Это было лучшее время. " * 12) + STORY[3:-4],
+    "<article><p>A short poem<p>of two lines<ul><li><a href=1>More</a></ul></article>": "A short poem of two lines",
 }
 
 
