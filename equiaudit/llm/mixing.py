@@ -4,6 +4,8 @@ Iterative proportional fitting works on the table of token counts per
 combination of values: each sweep scales the weights to one target after the
 other until all hold at once.  A document's probability is its combination's
 weight per token, so the expected tokens of the sample match every target.
+Rare values that fall short of their share are taken in full and leave the
+size of the sample as it is.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from equiaudit.llm.common import WORD, stored, whole_text
 
 #: Combinations per partition of the fitting, and the most that are broadcast (under 100 bytes each).
 CELLS_PER_TASK = 100_000
+#: A value with less than this part of all tokens does not bound the size of the mix.
+RARE = 0.01
 
 
 def token_count(text: Column) -> Column:
@@ -40,6 +44,21 @@ def _key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))
 
 
+def _full_below(wanted: DataFrame, size: float, slack: float) -> tuple[float, float]:
+    """The room below which values are taken in full, and the tokens per share that the others then get.
+
+    What the full values lack is made up by the others, which may put further values out of reach.
+    """
+    bar = 0.0
+    while True:
+        full, part = wanted.agg(F.sum(F.when(F.col("room") < bar, F.col("held")).otherwise(0)),
+                                F.sum(F.when(F.col("room") >= bar, F.col("share")).otherwise(0.0))).first()
+        level = (size - (full or 0)) / (part or 1.0)
+        if level / slack * (1 - 1e-9) <= bar:
+            return bar, level
+        bar = level / slack * (1 - 1e-9)
+
+
 def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float = 0.8, tolerance: float = 1e-3,
                    max_sweeps: int = 40) -> DataFrame:
     """``cells`` with the ``weight`` in tokens that each gives to a mix with the target shares.
@@ -48,26 +67,44 @@ def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float
     above them.  A target has its column and a positive ``share``, taken
     relative to those of the values present.  The mix is ``slack`` times the
     largest that the scarcest value allows: a little room lets other
-    combinations make up for those used in full.
+    combinations make up for those used in full.  Values with under ``RARE`` of
+    the tokens do not count in this; those that fall short of their share have
+    all their tokens as weight, and the others share the rest.
     """
     n_tasks = max(1, -(-cells.count() // CELLS_PER_TASK))
-    size = cells.agg(F.sum("tokens")).first()[0] or 0
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    size, wanted = slack * total, {}
     for column, target in targets.items():
         held = cells.groupBy(column).agg(F.sum("tokens").alias("held")).where("held > 0").join(target, column)
         whole = held.agg(F.sum("share")).first()[0] or 1.0
-        wanted = held.select(column, "held", (F.col("share") / whole).alias(f"{column} share"))
-        size = min(size, wanted.agg(F.min(F.col("held") / F.col(f"{column} share"))).first()[0] or 0)
-        cells = cells.join(wanted.drop("held"), column, "left")
+        values = held.select(column, "held", (F.col("share") / whole).alias("share")).withColumn(
+            "room", F.col("held") / F.col("share"))
+        scarcest = values.where(F.col("held") >= RARE * total).agg(F.min("room")).first()[0]
+        if scarcest is not None:
+            size = min(size, values.agg(F.sum(F.least("held", slack * scarcest * F.col("share")))).first()[0])
+        wanted[column] = values
+    cells = cells.withColumn("full", F.lit(False))
+    for column, values in wanted.items():
+        bar, level = _full_below(values, size, slack)
+        cells = (cells.join(values.select(column, (level * F.col("share")).alias(f"{column} goal"),
+                                          (F.col("room") < bar).alias("short")), column, "left")
+                 .withColumn("full", F.col("full") | F.coalesce("short", F.lit(False))).drop("short"))
     cells = stored(cells.fillna(0.0).withColumn("weight", F.col("tokens").cast("double")))
     for _ in range(max_sweeps):
         cells = cells.coalesce(n_tasks).withColumn("change", F.lit(0.0))
         for column in targets:
             # A merge join of cells in one partition moves nothing; a broadcast in every sweep would fill the executors.
-            mass = cells.groupBy(column).agg(F.sum("weight").alias("mass")).hint("merge")
-            factor = F.when(F.col("mass") > 0, slack * size * F.col(f"{column} share") / F.col("mass")).otherwise(0.0)
+            part = lambda rows, value: F.sum(F.when(rows, F.col(value)).otherwise(0.0))
+            mass = cells.groupBy(column).agg(
+                part(~F.col("full"), "weight").alias("mass"), part(~F.col("full"), "tokens").alias("free"),
+                part(F.col("full"), "tokens").alias("fixed")).hint("merge")
+            # Where full combinations use up a value's goal, its others still get half of their even part.
+            goal = F.col(f"{column} goal")
+            left = F.greatest(goal - F.col("fixed"), goal * F.col("free") / (F.col("free") + F.col("fixed")) / 2)
+            factor = F.when(F.col("full"), 1.0).when(F.col("mass") > 0, left / F.col("mass")).otherwise(0.0)
             moved = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
             cells = (cells.join(mass, column).withColumn("change", F.greatest("change", moved))
-                     .withColumn("weight", F.least(F.col("weight") * factor, "tokens")).drop("mass"))
+                     .withColumn("weight", F.least(F.col("weight") * factor, "tokens")).drop("mass", "free", "fixed"))
         cells = stored(cells)
         if (cells.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
             break
@@ -80,7 +117,8 @@ def calibrated_sample(docs: DataFrame, exponents: dict[str, float], seed: int =
 
     ``exponents`` names the columns whose shares are to be met, each tempered by
     its exponent.  The sample is about as large as these shares allow without
-    drawing a document twice.  The draw is a seeded hash of ``doc_id``, so repeated rows share it.  Documents whose
+    drawing a document twice; rare values that are too small for their share are
+    kept whole, and ``missed_shares`` lists them.  The draw is a seeded hash of ``doc_id``, so repeated rows share it.  Documents whose
     combination has no token at all (null and empty texts) are kept.  Columns
     of the three added names are replaced.
     """
@@ -95,3 +133,21 @@ def calibrated_sample(docs: DataFrame, exponents: dict[str, float], seed: int =
         rates = F.broadcast(rates)
     return (keyed.drop("probability").join(rates, list(keys.values())).drop(*keys.values())
             .withColumn("sampled", unit_uniform(seed, F.col("doc_id")) < F.col("probability")))
+
+
+def missed_shares(sample: DataFrame, exponents: dict[str, float], tolerance: float = 0.01) -> DataFrame:
+    """The values whose expected share of a calibrated sample is off its target by more than ``tolerance`` of it.
+
+    One row per ``column`` and ``value`` with the ``target`` and the ``expected`` share of tokens.
+    """
+    found = None
+    for column, exponent in exponents.items():
+        values = sample.groupBy(F.col(column).cast("string").alias("value")).agg(
+            F.pow(F.sum("n_tokens"), exponent).alias("target"), F.sum("n_tokens").alias("held"),
+            F.sum(F.col("n_tokens") * F.col("probability")).alias("expected")).where("held > 0")
+        whole = values.agg(F.sum("target").alias("targets"), F.sum("expected").alias("all"))
+        shares = values.crossJoin(F.broadcast(whole)).select(
+            F.lit(column).alias("column"), "value", (F.col("target") / F.col("targets")).alias("target"),
+            (F.col("expected") / F.col("all")).alias("expected"))
+        found = shares if found is None else found.unionByName(shares)
+    return found.where(F.abs(F.col("expected") - F.col("target")) > tolerance * F.col("target"))

@@ -93,6 +93,22 @@ def test_sample_meets_the_targets(spark, stored_documents, odd_documents):
     assert mixing.calibrated_sample(odd_documents.limit(0), {"source": 0.5}).count() == 0
 
 
+def test_rare_values_do_not_shrink_the_sample(spark, stored_documents):
+    docs = stored_documents.withColumn("topic", mixing.topic_of(F.col("text")))
+    # Made up for the test: one short document of a source and a language of its own.
+    rare = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit("a few words " * 7),
+                                      "source": F.lit("rare"), "lang": F.lit("xx"), "topic": F.lit("prose")})
+    kept = lambda made: (made.n_tokens * made.probability).sum() / made.n_tokens.sum()
+    before = mixing.calibrated_sample(docs, jobs.MIX).toPandas()
+    sample = mixing.calibrated_sample(docs.unionByName(rare), jobs.MIX)
+    made = sample.toPandas()
+    assert kept(made) > 0.95 * kept(before)
+    assert made.probability[made.doc_id == -1].tolist() == [1.0] and made.sampled[made.doc_id == -1].all()
+    missed = {(r.column, r.value): r for r in mixing.missed_shares(sample, jobs.MIX).collect()}
+    assert set(missed) == {("source", "rare"), ("lang", "xx")}
+    assert all(r.expected < r.target for r in missed.values())
+
+
 # Made-up pages.
 STORY = "<p>It was the best of the times and it was the worst of them, for all that they had in it was with her by then.</p>"
 PAGES = {
