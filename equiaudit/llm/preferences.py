@@ -42,15 +42,22 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame, learned_role: st
     repeats of a turn count once.  The prompt holds the longest run of leading
     turns with equal role and text (nulls equal nulls).  Equal conversations
     have empty completions; an id on one side only has an empty prompt and an
-    empty completion on the other.  Turns without an id form one conversation.
+    empty completion on the other.  A turn without an id belongs to no known
+    conversation: each gives a row of its own, as on one side only.
     """
     tagged = lambda turns, side: turns.select(
         "conv_id", F.struct("turn", "role", "text").alias("entry"), F.lit(side).alias("chosen"))
     side = lambda keep: F.transform(
         F.array_sort(F.array_distinct(F.collect_list(F.when(keep, F.col("entry"))))),
         lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    both = (tagged(chosen, True).unionByName(tagged(rejected, False)).groupBy("conv_id")
+    turns = tagged(chosen, True).unionByName(tagged(rejected, False))
+    both = (turns.where("conv_id is not null").groupBy("conv_id")
             .agg(side(F.col("chosen")).alias("a"), side(~F.col("chosen")).alias("b")))
+    alone = F.array(F.struct(F.col("entry.role").alias("role"), F.col("entry.text").alias("text")))
+    none = F.slice(alone, 1, 0)
+    both = both.unionByName(turns.where("conv_id is null").select(
+        "conv_id", F.when(F.col("chosen"), alone).otherwise(none).alias("a"),
+        F.when(F.col("chosen"), none).otherwise(alone).alias("b")))
     differs = F.array_position(F.zip_with("a", "b", lambda x, y: x.eqNullSafe(y)), False).cast("int")
     shared = both.withColumn("n_shared", F.when(differs > 0, differs - 1).otherwise(F.size("a")))
     after = lambda turns: F.slice(turns, F.col("n_shared") + 1, F.greatest(F.size(turns), F.lit(1)))

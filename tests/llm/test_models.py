@@ -79,6 +79,18 @@ def test_preference_examples(spark):
     assert rows[3].n_shared == 0 and len(rows[3].chosen) == 2 and rows[3].rejected == []
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up chat turns.
+    schema = "conv_id long, turn int, role string, text string"
+    chosen = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "good"), (1, 0, "user", "hi")], schema)
+    rejected = spark.createDataFrame([(None, 1, "assistant", "bad"), (1, 0, "user", "hi")], schema)
+    rows = preferences.preference_examples(chosen, rejected).where("conv_id is null").collect()
+    text = lambda side: "".join(s.text for s in side)
+    assert sorted((r.n_shared, r.prompt, text(r.chosen), text(r.rejected)) for r in rows) == [
+        (0, "", "", "<|im_start|>assistant\nbad<|im_end|>\n"), (0, "", "<|im_start|>assistant\ngood<|im_end|>\n", ""),
+        (0, "", "<|im_start|>user\nhi<|im_end|>\n", "")]
+
+
 def test_sample_meets_the_targets(spark, stored_documents, odd_documents):
     docs = stored_documents.withColumn("topic", mixing.topic_of(F.col("text")))
     made = mixing.calibrated_sample(docs, jobs.MIX).toPandas()
