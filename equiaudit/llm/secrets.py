@@ -19,16 +19,22 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = "AKIA[A-Z0-9]+"
 #: A run of 24 or more; shorter runs are no matches, which finds the same spans as matching every run.
 HEX = "[0-9a-f]{24,}"
-#: Strings worth measuring: 24 or more characters of key alphabets, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{24,}"
+#: Strings worth measuring: every run of 24 or more characters of key alphabets.
+CANDIDATE = "[A-Za-z0-9+/_=-]{24,}"
 
 WINDOW = 24
-#: Bits per character that a window must reach, by the characters a candidate consists of.
-#: A random window of 24 reaches about 3.3 over 16 digits and 4.2 over 62 letters and digits.
-ENTROPY_LIMITS = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F-]+$", 3.0), ("[A-Z].*[a-z]|[a-z].*[A-Z]", 3.9), ("", 3.8))
-#: Candidates that are known to be harmless: identifiers, dated paths, placeholders and alphabets in order.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(^|/)(19|20)\d\d/[01]\d/",
-           r"(?i)example|sample|placeholder|dummy|changeme|x{6}|0123456789|abcdefghij")
+#: Below the score of any window.
+SCORELESS = -99.0
+#: Bits per character that a window must reach, by the characters it consists of; the first pattern found counts.
+#: A random window of 24 reaches about 3.3 over 16 digits and 4.2 over 62 letters and digits.  Without a digit, words
+#: in a path or a name come close to that, but seldom have capitals both side by side and right after a small letter.
+ENTROPY_LIMITS = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F-]+$", 3.0), ("^(?=.*[a-z][A-Z])(?=.*[A-Z]{2})", 3.9),
+                  ("^[^0-9]+$", 4.3), ("[A-Z].*[a-z]|[a-z].*[A-Z]", 3.9), ("", 3.8))
+#: Parts of candidates that are known to be harmless: identifiers, dates in paths, placeholders and alphabets in order.
+#: What stands before and after them is measured by itself.
+ALLOWED = (r"(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])",
+           r"(^|/)(19|20)\d\d/[01]\d/([0-3]\d/)?",
+           r"(?i)example|sample|placeholder|dummy|changeme|x{6,}|0123456789|abcdefghij")
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int, keep) -> Column:
@@ -53,32 +59,51 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, keep) -> Column:
         .otherwise(F.array().cast(f"array<{span}>"))
 
 
-def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits per character, of any window of the candidate."""
+def _peak(candidate: Column, window: int, score) -> Column:
+    """Highest ``score(bits, characters)`` of any full window of the candidate."""
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)))
     added = lambda n: F.get(weights, n + 1) - F.get(weights, n)
-    chars = F.split(candidate, "")
 
-    def step(state: Column, at: Column) -> Column:
-        inside = F.slice(chars, F.greatest(at - window + 2, F.lit(1)), F.least(at, F.lit(window - 1)))
-        count = lambda char: F.size(F.filter(inside, lambda c: c == char))
-        left = F.when(at >= window, added(count(F.get(chars, at - window)))).otherwise(0.0)
-        total = state["total"] - left + added(count(F.get(chars, at)))
-        bits = F.when(at >= window - 1, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
+    def of(chars: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            inside = F.slice(chars, F.greatest(at - window + 2, F.lit(1)), F.least(at, F.lit(window - 1)))
+            count = lambda char: F.size(F.filter(inside, lambda c: c == char))
+            left = F.when(at >= window, added(count(F.get(chars, at - window)))).otherwise(0.0)
+            return state["total"] - left + added(count(F.get(chars, at)))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(0), F.char_length(candidate) - 1), start, step, lambda s: s["peak"])
+        def scored(state: Column, at: Column) -> Column:
+            # An array of one binds the sum, which is then not computed again for each use.
+            return F.get(F.transform(F.array(step(state, at)), lambda total: F.struct(
+                total.alias("total"), F.greatest(state["peak"], F.when(at >= window - 1, score(
+                    math.log2(window) - total / window, F.slice(chars, F.greatest(at - window + 2, F.lit(1)), window)))
+                    .otherwise(state["peak"])).alias("peak"))), F.lit(0))
 
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(SCORELESS).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, scored, lambda s: s["peak"])
 
-def _looks_random(candidate: Column, allowed: tuple[str, ...]) -> Column:
+    # Likewise the characters: split once, not in every step.
+    return F.get(F.transform(F.array(F.split(candidate, "")), of), F.lit(0))
+
+
+def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
+    """Highest Shannon entropy, in bits per character, of any window of the candidate."""
+    return F.greatest(_peak(candidate, window, lambda bits, _: bits), F.lit(0.0))
+
+
+def _above_limit(bits: Column, chars: Column) -> Column:
+    """Bits above the limit for a window of such characters."""
+    text = F.array_join(chars, "")
     limit = F.lit(ENTROPY_LIMITS[-1][1])
-    for pattern, bits in reversed(ENTROPY_LIMITS[:-1]):
-        limit = F.when(candidate.rlike(pattern), bits).otherwise(limit)
-    harmless = F.lit(False)
-    for pattern in allowed:
-        harmless = harmless | candidate.rlike(pattern)
-    return F.when(harmless, False).otherwise(peak_entropy(candidate) >= limit)
+    for pattern, least in reversed(ENTROPY_LIMITS[:-1]):
+        limit = F.when(text.rlike(pattern), least).otherwise(limit)
+    return F.when(bits >= min(least for _, least in ENTROPY_LIMITS), bits - limit).otherwise(SCORELESS)
+
+
+def _looks_random(candidate: Column, allowed: tuple[str, ...]) -> Column:
+    """Whether a window outside the harmless parts reaches its limit."""
+    parts = F.split(candidate, "|".join(f"(?:{p})" for p in allowed), -1) if allowed else F.array(candidate)
+    return F.exists(parts, lambda part: F.when(F.char_length(part) >= WINDOW, _peak(part, WINDOW, _above_limit) >= 0)
+                    .otherwise(False))
 
 
 def _listed(spans: Column) -> Column:
