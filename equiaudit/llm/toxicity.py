@@ -123,17 +123,24 @@ def learn(examples: list[np.ndarray], labels: np.ndarray, settings: Ftrl) -> Wei
     return Weights(common[used], w[1:][used], float(w[0]))
 
 
+def training_rows(labelled: DataFrame, settings: Ftrl) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_rows`` labelled rows, or of all if there are fewer.
+
+    The draw is a hash of id and text, so copies of a text under other ids are drawn one by one.
+    """
+    rows = labelled.where("toxic is not null").select("doc_id", whole_text().alias("text"), F.col("toxic").cast("int"))
+    share = min(1.0, settings.max_rows / max(rows.count(), 1))
+    drawn = F.pmod(seeded_hash(settings.seed, "doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    return rows.where(drawn).drop("doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
-    """Weights learnt from ``text`` and ``toxic`` (0 or 1; rows with a null label are left out).
+    """Weights learnt from ``text`` and ``toxic`` (0 or 1; rows with a null label are left out) of each ``doc_id``.
 
-    At most about ``max_rows`` rows are used, drawn by a hash of the text; they
-    are turned into features in parallel and learnt in one task.  Without
+    At most about ``max_rows`` rows are used; they are turned into features in parallel and learnt in one task.  Without
     rows of both labels nothing is learnt and every score is 0.
     """
-    rows = text_batches(labelled).where("toxic is not null").select(whole_text().alias("text"), F.col("toxic").cast("int"))
-    total = rows.count()
-    share = min(1.0, settings.max_rows / max(total, 1))
-    drawn = rows.where(F.pmod(seeded_hash(settings.seed, "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = training_rows(text_batches(labelled), settings)
 
     def featurise(texts: pd.Series) -> pd.Series:
         out = []

@@ -64,6 +64,11 @@ def test_toxicity_without_labels_and_with_odd_texts(odd_documents):
     assert len(rows) == odd_documents.count() and all(r.score == 0 and r.predicted == 0 for r in rows)
 
 
+def test_copies_of_a_text_are_drawn_one_by_one(spark):
+    labelled = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"), F.lit(1).alias("toxic"))
+    assert 300 < toxicity.training_rows(labelled, toxicity.Ftrl(max_rows=400)).count() < 500
+
+
 def test_preference_examples(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string, extra int"
