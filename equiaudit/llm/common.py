@@ -67,6 +67,42 @@ def join_hot_keys(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     return rows.join(often, key).unionByName(others.join(seldom, key))
 
 
+def dealt_groups(rows: DataFrame, key: str, member: str, limit: int, weight: Column | None = None) -> DataFrame:
+    """``rows`` with the ``place`` in which members of one ``key`` are compared, and their ``part`` of it.
+
+    A key whose summed ``weight`` (1 a row unless given) is above ``limit`` is cut
+    into parts of about that size by ``member``, and every two parts meet at a
+    place of their own, so no task holds more than two.  ``alone`` marks the
+    places of one part.  ``rows`` is read twice and best stored.
+    """
+    weight = F.lit(1) if weight is None else weight
+    crowded = (rows.groupBy(key).agg(F.sum(weight).alias("size")).where(F.col("size") > limit)
+               .select(key, F.ceil(F.col("size") / limit).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64(member), F.coalesce("parts", F.lit(1))).cast("int")
+    with_part = rows.join(crowded, key, "left").withColumn("part", part)
+    others = F.transform(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1), lambda p: F.struct(
+        F.least(p, F.col("part")).alias("low"), F.greatest(p, F.col("part")).alias("high")))
+    return (with_part.withColumn("pair", F.explode(others))
+            .withColumn("place", F.xxhash64(key, "pair.low", "pair.high"))
+            .withColumn("alone", F.col("pair.low") == F.col("pair.high")).drop("pair", "parts"))
+
+
+def whole_groups(batches: Iterable[pd.DataFrame], column: str, rows: int) -> Iterator[pd.DataFrame]:
+    """The batches of a partition sorted by ``column``, joined so that each frame holds whole groups and about ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            joined = pd.concat(held, ignore_index=True)
+            last = (joined[column] == joined[column].iloc[-1]).to_numpy()
+            if not last.all():
+                yield joined[~last].reset_index(drop=True)
+            held, size = [joined[last]], int(last.sum())
+    if size:
+        yield pd.concat(held, ignore_index=True)
+
+
 def text_chunks(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about ``chars`` characters, which bounds a task's working memory."""
     held, size = [], 0

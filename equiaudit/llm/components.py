@@ -20,7 +20,7 @@ def _pointed(links: DataFrame, larger: bool) -> DataFrame:
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected to, for all linked nodes.
+    """``node`` and ``root``, the smallest node it is connected to, for all linked nodes but the roots themselves.
 
     ``links`` has columns ``a`` and ``b`` in any order.  Large-star and small-star
     steps alternate until every node points straight at its root; the links

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiaudit.llm import divergence, html_blocks, line_dedup, mixing, pieces, secrets, simhash, toxicity
+from equiaudit.llm import (
+    clusters, divergence, html_blocks, line_dedup, minhash, mixing, pieces, secrets, simhash, toxicity,
+)
 from equiaudit.sources.tables import read_table
 
-DOCUMENTS, LABELS, PAGES = "documents", "labels", "pages"
+DOCUMENTS, LABELS, PAGES, EMBEDDINGS = "documents", "labels", "pages", "embeddings"
 
 #: How strongly each column's shares are evened out in the training mix; 1 leaves them as they are.
 MIX = {"source": 0.8, "lang": 0.9, "topic": 1.0}
@@ -82,3 +84,14 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts of every document and the digest of the lines it keeps."""
     return line_dedup.drop_shared_lines(read_table(spark, data_dir, DOCUMENTS)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 16 centroids for every stored vector; the hash of its id says which vectors start them."""
+    start = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    return clusters.cluster_report(*clusters.centroid_clusters(read_table(spark, data_dir, EMBEDDINGS), start))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document by its word shingles, and the document of each component to keep."""
+    return minhash.near_duplicates(read_table(spark, data_dir, DOCUMENTS))
