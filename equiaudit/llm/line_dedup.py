@@ -11,6 +11,7 @@ rest is compared exactly.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ MIN_CHARS = 10
 #: Keys per filter, and the bytes of filters that may be sent to every executor.
 SHARD_KEYS = 200_000
 MAX_BROADCAST = 64 << 20
+#: Lines that are held against one copy of their shard's filter.
+SHARD_LINES = 5_000_000
 
 
 class CuckooFilter:
@@ -183,11 +186,42 @@ def delete_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     return _changed(index, docs, -1)
 
 
+def _passed_by_shard(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """The lines that their shard's filter lets through, each sent to where that filter is.
+
+    Shards with many lines are cut into parts with a copy of the filter each,
+    so a line that very many documents hold does not fill one task.
+    """
+    lines = stored(_sharded(lines, index.n_shards))
+    parts = lines.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SHARD_LINES).cast("int").alias("parts"))
+    filters = index.filters.join(parts, "shard").select(
+        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "slots",
+        # Without nulls whole numbers stay whole numbers in pandas.
+        F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("hash"))
+    dealt = lines.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    together = filters.unionByName(dealt.drop("parts"), allowMissingColumns=True)
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, held = None, None
+        for batch in batches:
+            for own, rows in batch.groupby(["shard", "part"], sort=False):
+                if own != place:
+                    place, held = own, None
+                if rows["slots"].iloc[0] is not None:
+                    held, rows = CuckooFilter.from_bytes(rows["slots"].iloc[0]), rows.iloc[1:]
+                if held is not None and len(rows):
+                    yield rows.loc[held.contains(rows["hash"].to_numpy()), ["doc_id", "key"]]
+
+    # Each part's filter comes before its lines.
+    return (together.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("slots").isNull())
+            .mapInPandas(check, "doc_id long, key binary"))
+
+
 def _possibly_shared(lines: DataFrame, index: LineIndex) -> DataFrame:
-    """The lines that their shard's filter lets through; all of them where the filters are too large to send."""
+    """The lines that their shard's filter lets through; filters too large to send to every executor stay in place."""
     size = index.filters.agg(F.sum(F.length("slots"))).first()[0] or 0
     if size > MAX_BROADCAST:
-        return lines
+        return _passed_by_shard(lines, index)
     sent = lines.sparkSession.sparkContext.broadcast({r.shard: bytes(r.slots) for r in index.filters.collect()})
 
     def passes(hashes: pd.Series, shards: pd.Series) -> pd.Series:
