@@ -18,8 +18,8 @@ from equiaudit.llm.common import WORD, stored, whole_text
 
 #: Combinations per partition of the fitting, and the most that are broadcast (under 100 bytes each).
 CELLS_PER_TASK = 100_000
-#: A value with less than this part of all tokens does not bound the size of the mix.
-RARE = 0.01
+#: Part of all tokens that a mix has unless the caller says otherwise.
+MIX_SIZE = 0.6
 
 
 def token_count(text: Column) -> Column:
@@ -44,7 +44,7 @@ def _key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))
 
 
-def _full_below(wanted: DataFrame, size: float, slack: float) -> tuple[float, float]:
+def _full_below(wanted: DataFrame, size: float) -> tuple[float, float]:
     """The room below which values are taken in full, and the tokens per share that the others then get.
 
     What the full values lack is made up by the others, which may put further values out of reach.
@@ -54,44 +54,37 @@ def _full_below(wanted: DataFrame, size: float, slack: float) -> tuple[float, fl
         full, part = wanted.agg(F.sum(F.when(F.col("room") < bar, F.col("held")).otherwise(0)),
                                 F.sum(F.when(F.col("room") >= bar, F.col("share")).otherwise(0.0))).first()
         level = (size - (full or 0)) / (part or 1.0)
-        if level / slack * (1 - 1e-9) <= bar:
+        if level * (1 - 1e-9) <= bar:
             return bar, level
-        bar = level / slack * (1 - 1e-9)
+        bar = level * (1 - 1e-9)
 
 
-def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float = 0.8, tolerance: float = 1e-3,
+def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], size: float = MIX_SIZE, tolerance: float = 3e-4,
                    max_sweeps: int = 40) -> DataFrame:
     """``cells`` with the ``weight`` in tokens that each gives to a mix with the target shares.
 
     ``cells`` has one row per combination with its ``tokens``; no weight is
     above them.  A target has its column and a positive ``share``, taken
-    relative to those of the values present.  The mix is ``slack`` times the
-    largest that the scarcest value allows: a little room lets other
-    combinations make up for those used in full.  Values with under ``RARE`` of
-    the tokens do not count in this; those that fall short of their share have
-    all their tokens as weight, and the others share the rest.
+    relative to those of the values present.  The mix has the part ``size`` of
+    all tokens.  A value with fewer tokens than its share of the mix gives all
+    it has, and the others share the rest, so a value that just falls short and
+    one that just suffices are treated nearly alike.
     """
     n_tasks = max(1, -(-cells.count() // CELLS_PER_TASK))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    size, wanted = slack * total, {}
+    size *= cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = cells.withColumn("full", F.lit(False))
     for column, target in targets.items():
         held = cells.groupBy(column).agg(F.sum("tokens").alias("held")).where("held > 0").join(target, column)
         whole = held.agg(F.sum("share")).first()[0] or 1.0
         values = held.select(column, "held", (F.col("share") / whole).alias("share")).withColumn(
             "room", F.col("held") / F.col("share"))
-        scarcest = values.where(F.col("held") >= RARE * total).agg(F.min("room")).first()[0]
-        if scarcest is not None:
-            size = min(size, values.agg(F.sum(F.least("held", slack * scarcest * F.col("share")))).first()[0])
-        wanted[column] = values
-    cells = cells.withColumn("full", F.lit(False))
-    for column, values in wanted.items():
-        bar, level = _full_below(values, size, slack)
+        bar, level = _full_below(values, size)
         cells = (cells.join(values.select(column, (level * F.col("share")).alias(f"{column} goal"),
                                           (F.col("room") < bar).alias("short")), column, "left")
                  .withColumn("full", F.col("full") | F.coalesce("short", F.lit(False))).drop("short"))
     cells = stored(cells.fillna(0.0).withColumn("weight", F.col("tokens").cast("double")))
     for _ in range(max_sweeps):
-        cells = cells.coalesce(n_tasks).withColumn("change", F.lit(0.0))
+        cells = cells.coalesce(n_tasks).withColumn("before", F.col("weight"))
         for column in targets:
             # A merge join of cells in one partition moves nothing; a broadcast in every sweep would fill the executors.
             part = lambda rows, value: F.sum(F.when(rows, F.col(value)).otherwise(0.0))
@@ -102,31 +95,31 @@ def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], slack: float
             goal = F.col(f"{column} goal")
             left = F.greatest(goal - F.col("fixed"), goal * F.col("free") / (F.col("free") + F.col("fixed")) / 2)
             factor = F.when(F.col("full"), 1.0).when(F.col("mass") > 0, left / F.col("mass")).otherwise(0.0)
-            moved = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
-            cells = (cells.join(mass, column).withColumn("change", F.greatest("change", moved))
-                     .withColumn("weight", F.least(F.col("weight") * factor, "tokens")).drop("mass", "free", "fixed"))
+            cells = (cells.join(mass, column).withColumn("weight", F.least(F.col("weight") * factor, "tokens"))
+                     .drop("mass", "free", "fixed"))
         cells = stored(cells)
-        if (cells.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
+        moved = F.when(F.col("before") > 0, F.abs(F.col("weight") / F.col("before") - 1)).otherwise(0.0)
+        if (cells.agg(F.max(moved)).first()[0] or 0.0) <= tolerance:
             break
-        cells = cells.drop("change")
+        cells = cells.drop("before")
     return cells.select(*targets, "tokens", "weight")
 
 
-def calibrated_sample(docs: DataFrame, exponents: dict[str, float], seed: int = 17) -> DataFrame:
+def calibrated_sample(docs: DataFrame, exponents: dict[str, float], size: float = MIX_SIZE, seed: int = 17) -> DataFrame:
     """``docs`` with ``n_tokens``, each document's ``probability`` and whether it is ``sampled``.
 
     ``exponents`` names the columns whose shares are to be met, each tempered by
-    its exponent.  The sample is about as large as these shares allow without
-    drawing a document twice; rare values that are too small for their share are
-    kept whole, and ``missed_shares`` lists them.  The draw is a seeded hash of ``doc_id``, so repeated rows share it.  Documents whose
-    combination has no token at all (null and empty texts) are kept.  Columns
+    its exponent.  The sample has about the part ``size`` of all tokens; values
+    too small for their share of it are kept whole, and ``missed_shares`` lists
+    them.  The draw is a seeded hash of ``doc_id``, so repeated rows share it.
+    Documents whose combination has no token at all (null and empty texts) are kept.  Columns
     of the three added names are replaced.
     """
     docs = docs.withColumn("n_tokens", token_count(whole_text()))
     keys = {c: f"{c} cell" for c in exponents}
     keyed = docs.withColumns({k: _key(c) for c, k in keys.items()})
     cells = stored(keyed.groupBy(*keys.values()).agg(F.sum("n_tokens").alias("tokens")))
-    fitted = fitted_weights(cells, {keys[c]: tempered_shares(cells, keys[c], e) for c, e in exponents.items()})
+    fitted = fitted_weights(cells, {keys[c]: tempered_shares(cells, keys[c], e) for c, e in exponents.items()}, size)
     rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
     rates = fitted.select(*keys.values(), rate.alias("probability"))
     if cells.count() <= CELLS_PER_TASK:
