@@ -2,7 +2,7 @@
 
 Features are the words of a text, their beginnings (which carry the stem of
 inflected words), neighbouring pairs and pairs with one word between, each by
-a 64-bit hash.  FTRL-Proximal learns one weight per feature: every coordinate
+a 32-bit hash.  FTRL-Proximal learns one weight per feature: every coordinate
 has its own learning rate and the L1 penalty leaves most weights at zero, so
 the model is a short list of hashes and weights that any task can hold.
 """
@@ -28,7 +28,7 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dt
 
 @dataclass
 class Ftrl:
-    """Settings of the learner; ``max_rows`` labelled texts at most are drawn for it."""
+    """Settings of the learner; about ``max_rows`` labelled texts of ``max_chars`` characters in all are drawn for it."""
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 4.0
@@ -36,6 +36,7 @@ class Ftrl:
     epochs: int = 4
     min_texts: int = 3
     max_rows: int = 6_000
+    max_chars: int = 25_000_000
     seed: int = 11
 
 
@@ -75,16 +76,19 @@ def text_features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[n
             rows, hashes = rows[hit], hashes[hit]
         found.append((rows, hashes))
 
-    keep(text, own[codes])
+    def short(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).astype(np.uint32)
+
+    keep(text, short(own)[codes])
     for size in STEM_SIZES:
         longer = np.fromiter((len(w) > size for w in words), dtype=bool, count=len(words))
-        stems = np.zeros(len(words), dtype=np.uint64)
-        stems[longer] = _hashes([f"{w[:size]}*" for w, more in zip(words, longer) if more])
+        stems = np.zeros(len(words), dtype=np.uint32)
+        stems[longer] = short(_hashes([f"{w[:size]}*" for w, more in zip(words, longer) if more]))
         has = longer[codes]
         keep(text[has], stems[codes[has]])
     for gap in (1, 2):
         same = text[gap:] == text[:-gap]
-        keep(text[gap:][same], (own[codes[:-gap]] * _ODD[0] ^ own[codes[gap:]] * _ODD[gap])[same])
+        keep(text[gap:][same], short(own[codes[:-gap]] * _ODD[0] ^ own[codes[gap:]] * _ODD[gap])[same])
     rows, hashes = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((hashes, rows))
     rows, hashes = rows[order], hashes[order]
@@ -124,12 +128,13 @@ def learn(examples: list[np.ndarray], labels: np.ndarray, settings: Ftrl) -> Wei
 
 
 def training_rows(labelled: DataFrame, settings: Ftrl) -> DataFrame:
-    """``text`` and ``toxic`` of about ``max_rows`` labelled rows, or of all if there are fewer.
+    """``text`` and ``toxic`` of labelled rows within both bounds, or of all if there are fewer.
 
     The draw is a hash of id and text, so copies of a text under other ids are drawn one by one.
     """
     rows = labelled.where("toxic is not null").select("doc_id", whole_text().alias("text"), F.col("toxic").cast("int"))
-    share = min(1.0, settings.max_rows / max(rows.count(), 1))
+    n_rows, n_chars = rows.agg(F.count(F.lit(1)), F.sum(F.char_length("text"))).first()
+    share = min(1.0, settings.max_rows / max(n_rows, 1), settings.max_chars / max(n_chars or 0, 1))
     drawn = F.pmod(seeded_hash(settings.seed, "doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
     return rows.where(drawn).drop("doc_id")
 
@@ -146,7 +151,7 @@ def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
         out = []
         for part in text_chunks(texts):
             at, hashes = text_features(part)
-            out += np.split(hashes.view(np.int64), np.searchsorted(at, np.arange(1, len(part))))
+            out += np.split(hashes.view(np.int32), np.searchsorted(at, np.arange(1, len(part))))
         return pd.Series(out, dtype=object)
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:
@@ -155,17 +160,17 @@ def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
         labels = rows["toxic"].to_numpy()
         if labels.min() == labels.max():
             return pd.DataFrame({"feature": np.array([], dtype=np.int64), "weight": np.array([], dtype=float)})
-        made = learn([x.view(np.uint64) for x in rows["features"]], labels, settings)
-        return pd.DataFrame({"feature": np.r_[np.int64(0), made.features.view(np.int64)],
+        made = learn([x.view(np.uint32) for x in rows["features"]], labels, settings)
+        return pd.DataFrame({"feature": np.r_[np.int64(-1), made.features.astype(np.int64)],
                              "weight": np.r_[made.bias, made.values]})
 
-    made = (drawn.select("toxic", F.pandas_udf(featurise, "array<long>")("text").alias("features"), F.lit(0).alias("task"))
+    made = (drawn.select("toxic", F.pandas_udf(featurise, "array<int>")("text").alias("features"), F.lit(0).alias("task"))
             .groupBy("task").applyInPandas(train, "feature long, weight double").collect())
     if not made:
-        return Weights(np.array([], dtype=np.uint64), np.array([]), -np.inf)
-    bias = next(r.weight for r in made if r.feature == 0)
-    rest = sorted((r.feature & (1 << 64) - 1, r.weight) for r in made if r.feature != 0)
-    return Weights(np.array([f for f, _ in rest], dtype=np.uint64), np.array([w for _, w in rest]), bias)
+        return Weights(np.array([], dtype=np.uint32), np.array([]), -np.inf)
+    # The bias comes first, under a number that no hash has.
+    (_, bias), *rest = sorted((r.feature, r.weight) for r in made)
+    return Weights(np.array([f for f, _ in rest], dtype=np.uint32), np.array([w for _, w in rest]), bias)
 
 
 def toxicity_scores(docs: DataFrame, model: Weights) -> DataFrame:

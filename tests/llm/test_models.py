@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -126,6 +127,24 @@ def test_rare_values_do_not_shrink_the_sample(spark, stored_documents):
     assert all(r.expected < r.target for r in missed.values())
 
 
+def test_shares_change_without_a_jump(spark):
+    # Made up for the test: a small source just below and just above a hundredth, and around its share of the mix.
+    def mix(small):
+        rows = [(i, "word " * 10, "small" if i < small else "large") for i in range(10_000)]
+        made = mixing.calibrated_sample(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"source": 0.5})
+        return {r.source: r.p for r in made.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+
+    for below, above in ((99, 101), (2400, 2450)):
+        a, b = mix(below), mix(above)
+        assert abs(a["small"] - b["small"]) < 0.03 and abs(a["large"] - b["large"]) < 0.03
+    assert mix(99)["small"] == 1
+
+
+def test_training_bounds_count_characters(spark):
+    labelled = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("x" * 1000).alias("text"), F.lit(1).alias("toxic"))
+    assert 50 < toxicity.training_rows(labelled, toxicity.Ftrl(max_chars=100_000)).count() < 160
+
+
 # Made-up pages.
 STORY = "<p>It was the best of the times and it was the worst of them, for all that they had in it was with her by then.</p>"
 PAGES = {
@@ -143,6 +162,14 @@ PAGES = {
         "Head " + STORY[3:-4] + " " + STORY[3:-4] + " End.",
     f"<article><p>{'Это было лучшее время. ' * 12}</p></article>{STORY}":
         ("Это было лучшее время. " * 12) + STORY[3:-4],
+    f"<form id=aspnetForm><nav>{STORY}</nav><div>{STORY}{STORY}</div></form>": STORY[3:-4] + " " + STORY[3:-4],
+    f"<form><aside><article>{STORY}</article></aside><main>{STORY}</main></form><p>All rights.": STORY[3:-4],
+    f"<div class='container has-sidebar'><article>{STORY}</article><div class=sidebar>{STORY}</div></div>": STORY[3:-4],
+    f"<article class='post comments-open'>{STORY}<div class='comment-list'><article class=comment>{STORY}</article></div></article>":
+        STORY[3:-4],
+    f"<article class='post category-social'>{STORY}</article><div class='share-buttons'>{STORY}</div>": STORY[3:-4],
+    "<title>T</title><div><a href=1>Home</a></div><div>Open <b>daily</b>.</div>": "Open daily.",
+    f"<p title=\"a>b\">one &lt; two &#99999999999; < three</p><!-- {STORY} --><script>'<p>'</script ><p>four<!-- five": "one < two \ufffd < three four",
     "<article><p>A short poem<p>of two lines<ul><li><a href=1>More</a></ul></article>": "A short poem of two lines",
 }
 
@@ -151,3 +178,11 @@ def test_main_text_of_pages(spark):
     frame = spark.createDataFrame([(h, i, "old") for i, h in enumerate(PAGES)], "html string, page_id int, text string")
     rows = html_blocks.extract_main_text(frame).orderBy("page_id").collect()
     assert [r.text for r in rows] == list(PAGES.values()) and all(r.n_chars == len(r.text) for r in rows)
+
+
+def test_broken_markup_takes_linear_time():
+    # Made up for the test: a megabyte each of tags, comments, quotes and elements that nothing closes.
+    for part in ("<a ", "<!-- ", "<a b='", "<a b=\"> ", "<b>", "<div class=ad>", "<script>", "</i><p>", "&#9", "<a ="):
+        started = time.process_time()
+        html_blocks.main_text("<p>of the</p>" + part * (1_000_000 // len(part)) + ">")
+        assert time.process_time() - started < 8, part
