@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.functions.hashing import seeded_hash
-from equiaudit.llm.common import distinct_words, text_batches, text_chunks, whole_text
+from equiaudit.llm.common import distinct_words, stored, text_batches, text_chunks, whole_text
 
 _WORD = re.compile(r"\w+")
 STEM_SIZES = (4, 5, 6)
@@ -133,10 +133,13 @@ def training_rows(labelled: DataFrame, settings: Ftrl) -> DataFrame:
     The draw is a hash of id and text, so copies of a text under other ids are drawn one by one.
     """
     rows = labelled.where("toxic is not null").select("doc_id", whole_text().alias("text"), F.col("toxic").cast("int"))
-    n_rows, n_chars = rows.agg(F.count(F.lit(1)), F.sum(F.char_length("text"))).first()
-    share = min(1.0, settings.max_rows / max(n_rows, 1), settings.max_chars / max(n_chars or 0, 1))
-    drawn = F.pmod(seeded_hash(settings.seed, "doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    return rows.where(drawn).drop("doc_id")
+    place = F.pmod(seeded_hash(settings.seed, "doc_id", "text"), F.lit(1_000_000))
+    share = min(1.0, settings.max_rows / max(rows.count(), 1))
+    # Only the texts drawn are moved and measured.
+    drawn = stored(rows.where(place < int(share * 1_000_000)))
+    n_chars = drawn.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    share *= min(1.0, settings.max_chars / max(n_chars, 1))
+    return drawn.where(place < int(share * 1_000_000)).drop("doc_id")
 
 
 def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl()) -> Weights:
