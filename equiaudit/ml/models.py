@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.ml.features import TablePrep
+from equiaudit.session import ensure_checkpoint_dir
 
 FEATURES_COL = "features"
 LABEL_COL = "y"
@@ -59,6 +60,11 @@ def preparation_stages(spec: FeatureSpec) -> list:
     ]
 
 
+def fit_preparation(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """The preparation alone, which gives rows their feature vector."""
+    return Pipeline(stages=preparation_stages(spec)).fit(train)
+
+
 # Training rows per partition when the input is laid out for a fit.
 ROWS_PER_TRAIN_PARTITION = 50000
 
@@ -76,7 +82,10 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner, key: str | None =
     """Fit preparation and learner on ``train``, persisted for the fit's passes.
 
     With ``key`` the rows are first laid out deterministically by that key.
+    Boosting writes its state to the checkpoint folder every ten rounds, so a
+    lost executor costs no more than these.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     if key is not None:
         train = deterministic_layout(train, key)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,6 +95,17 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner, key: str | None =
         train.unpersist()
 
 
+def fit_learners(train: DataFrame, spec: FeatureSpec, learners: dict, key: str) -> tuple[PipelineModel, dict]:
+    """One preparation and several learners fitted on it; each model is the one that ``fit_pipeline`` gives."""
+    ensure_checkpoint_dir(train.sparkSession)
+    train = deterministic_layout(train, key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        preparation = fit_preparation(train, spec)
+        return preparation, {name: learner.fit(preparation.transform(train)) for name, learner in learners.items()}
+    finally:
+        train.unpersist()
+
+
 def logistic(n_train: int, c: float = LOGISTIC_C, weight_col: str | None = None) -> LogisticRegression:
     """L2 logistic regression minimising 0.5 |w|^2 + C * total log-loss.
 

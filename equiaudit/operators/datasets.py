@@ -152,4 +152,4 @@ def unknown_application_counts(decisions: DataFrame, applications: DataFrame) ->
     unmatched = decisions.select("decision_id", "app_id", "model_id").join(
         applications.select("app_id"), "app_id", "left_anti")
     return unmatched.groupBy("model_id").agg(
-        F.count_distinct("decision_id").alias("n_unknown_decisions"))
+        F.count_distinct("decision_id").alias("n"))

@@ -1,8 +1,9 @@
 """Column preparation: imputation, category codes, scaling, binarizing.
 
 Statistics are aggregates over the data; applying them is a projection.
-Exact medians and modes come from value-frequency tables (one row per
-distinct value), so no single task ever holds the column's rows.
+Modes come from value-frequency tables (one row per distinct value), medians
+from counts per range of values and codes from sorted ranges, so no single
+task ever holds the column's rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equiaudit.session import ensure_checkpoint_dir
+
 # Fill for a text column that has no non-null value at all.
 NO_MODE_FILL = "NAN"
 # Text that stands for null when values are compared as text.
@@ -24,58 +27,64 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One row, column ``median``: the exact median of the non-null values.
-
-    The mean of the two middle values for an even count.  The running sum
-    runs over the distinct values only.
-    """
-    vc = value_counts(df, col).withColumn("value", F.col("value").cast("double"))
-    w_all = Window.partitionBy()
-    run = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    t = (vc.withColumn("_tot", F.sum("n").over(w_all)).withColumn("_cum", F.sum("n").over(run))
-         .withColumn("_prev", F.col("_cum") - F.col("n")))
-    lo_rank = F.floor((F.col("_tot") + 1) / 2)
-    hi_rank = F.floor(F.col("_tot") / 2) + 1
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_prev") < rank) & (rank <= F.col("_cum")), F.col("value")))
+#: Ranges that a pass over the data cuts each searched interval into.
+RANGES = 4096
 
-    return t.agg(((value_at(lo_rank) + value_at(hi_rank)) / 2).alias("median"))
 
+def values_at(df: DataFrame, wanted: dict[str, Sequence[int]]) -> dict[str, list[float]]:
+    """The values at the given ranks (from 1) of each column's sorted non-null values.
 
-def exact_mode(df: DataFrame, col: str, no_mode: str | None = NO_MODE_FILL) -> DataFrame:
-    """One row, column ``mode``: the most frequent non-null value, the smallest on ties."""
-    vc = value_counts(df, col)
-    best = vc.agg(F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("value"))).alias("mode"))
-    return best.select(F.coalesce(F.col("mode").cast("string"), F.lit(no_mode)).alias("mode")) \
-        if no_mode is not None else best
+    A pass over the data counts the values per range of each interval that
+    holds a wanted rank and continues with the range that the rank falls into,
+    until that range is one value.  Only counts and bounds of the ranges reach
+    the driver, and no task sorts or holds a column.
+    """
+    found: dict[tuple[str, int], float] = {}
+    # Each searched rank: its interval, and how many values lie below that.
+    todo = {(c, rank): (-LARGEST, LARGEST, 0) for c, ranks in wanted.items() for rank in ranks}
+    first = True
+    while todo:
+        spots = sorted({(c, low, high) for (c, _), (low, high, _) in todo.items()})
+        cells = []
+        for i, (c, low, high) in enumerate(spots):
+            v = _finite(c)
+            # Halves keep the width of the widest interval finite.
+            place = F.lit(0) if first else F.least(F.floor((v / 2 - low / 2) / (high / 2 - low / 2) * RANGES), F.lit(RANGES - 1))
+            cells.append(F.when(v.between(low, high), F.struct(F.lit(i).alias("spot"), place.cast("int").alias("range"), v.alias("v"))))
+        ranges = df.select(F.explode(F.array_compact(F.array(*cells))).alias("e")).select("e.*").groupBy("spot", "range").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        left = {}
+        for (c, rank), (low, high, below) in todo.items():
+            for r in sorted((r for r in ranges if spots[r.spot] == (c, low, high)), key=lambda r: r.range):
+                if rank <= below + r.n:
+                    if r.low == r.high:
+                        found[c, rank] = r.low
+                    else:
+                        left[c, rank] = (r.low, r.high, below)
+                    break
+                below += r.n
+        todo, first = left, False
+    return {c: [found[c, rank] for rank in ranks] for c, ranks in wanted.items()}
+
+
+#: The largest finite DOUBLE.
+LARGEST = 1.7976931348623157e308
+
+
+def _finite(col: str) -> Column:
+    """The value as DOUBLE, with infinities as the largest number; null if it is none."""
+    v = F.col(col).cast("double")
+    return F.when(v.isNotNull() & ~F.isnan(v), F.greatest(F.least(v, F.lit(LARGEST)), F.lit(-LARGEST)))
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Exact medians of several numeric columns in one job.
-
-    Values are unpivoted to (column, value), counted per distinct value, and
-    a running sum per column over its distinct values finds the middle ones.
-    """
+    """Exact medians of several numeric columns: the mean of the two middle values, None without any."""
     if not cols:
         return {}
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)
-    ])).alias("e")).select("e.idx", "e.value").filter(F.col("value").isNotNull())
-    vc = long.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("n"))
-    run = Window.partitionBy("idx").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    t = (vc.withColumn("_tot", F.sum("n").over(Window.partitionBy("idx")))
-         .withColumn("_cum", F.sum("n").over(run)).withColumn("_prev", F.col("_cum") - F.col("n")))
-    lo_rank = F.floor((F.col("_tot") + 1) / 2)
-    hi_rank = F.floor(F.col("_tot") / 2) + 1
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_prev") < rank) & (rank <= F.col("_cum")), F.col("value")))
-
-    got = {r["idx"]: r["median"] for r in t.groupBy("idx").agg(
-        ((value_at(lo_rank) + value_at(hi_rank)) / 2).alias("median")).collect()}
-    return {c: got.get(i) for i, c in enumerate(cols)}
+    row = df.agg(*[F.count(_finite(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    counts = {c: row[f"n{i}"] for i, c in enumerate(cols) if row[f"n{i}"]}
+    middle = values_at(df, {c: [(n + 1) // 2, n // 2 + 1] for c, n in counts.items()})
+    return {c: middle[c][0] / 2 + middle[c][1] / 2 if c in middle else None for c in cols}
 
 
 def column_modes(df: DataFrame, cols: Sequence[str], no_mode: str = NO_MODE_FILL) -> dict:
@@ -110,12 +119,26 @@ def impute(df: DataFrame, fills: dict, numeric: Sequence[str], text: Sequence[st
     return df.select(*out)
 
 
+def ranked(rows: DataFrame, order: Sequence[str], column: str = "place") -> DataFrame:
+    """``rows`` with their 0-based place in the order of the given columns.
+
+    Rows are dealt out by ranges of the order, numbered within their range and
+    shifted by the sizes of the ranges before, so no task sorts them all.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    dealt = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return dealt.withColumn(column, inside).join(F.broadcast(starts), "range").withColumn(
+        column, F.col(column) + F.col("start")).drop("range", "start")
+
+
 def sorted_codes(df: DataFrame, col: str) -> DataFrame:
     """Dictionary of ``col``: each distinct non-null value and its 0-based rank
-    in binary sort order (columns ``value``, ``code``).  The rank window runs
-    over the distinct values only."""
-    return value_counts(df, col).select(
-        "value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code"))
+    in binary sort order (columns ``value``, ``code``)."""
+    return ranked(value_counts(df, col).select("value"), ["value"], "code").withColumn("code", F.col("code").cast("int"))
 
 
 def apply_codes(df: DataFrame, col: str, codes: DataFrame, unseen: int | None = None) -> DataFrame:
@@ -138,15 +161,16 @@ def first_seen_codes(df: DataFrame, cols: Sequence[str], order: Sequence[str]) -
     Null counts as the text 'nan'.  Returns (column, value, code): for each
     column, 0 for the value whose first row comes first in ``order``, 1 for
     the next new one, and so on.  One aggregate finds each value's first
-    row; the ranking runs over distinct values only.
+    row; the distinct values are then ranked once, whatever joins them.
     """
     key = F.struct(*[F.col(o) for o in order])
     long = df.select(key.alias("_first"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)).alias("value"))
         for c in cols])).alias("_e")).select("_first", "_e.column", "_e.value")
     firsts = long.groupBy("column", "value").agg(F.min("_first").alias("_first"))
-    return firsts.select("column", "value", (F.row_number().over(
-        Window.partitionBy("column").orderBy("_first")) - 1).cast("int").alias("code"))
+    placed = ranked(firsts, ["column", "_first"]).checkpoint()
+    starts = F.broadcast(placed.groupBy("column").agg(F.min("place").alias("start")))
+    return placed.join(starts, "column").select("column", "value", (F.col("place") - F.col("start")).cast("int").alias("code"))
 
 
 def apply_first_seen_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str],

@@ -15,7 +15,8 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiaudit.ml import models as M
+from equiaudit.ml import models as M, neighbours, tuning
+from equiaudit.ml.tuning import Setting
 from equiaudit.operators import performance as perf, sampling
 from equiaudit.session import run_folder
 from equiaudit.sources.tables import CREDIT, SCREENINGS, read_table
@@ -108,7 +109,7 @@ def logistic_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
         "app_id", F.col("prob").alias("prob_saved"), F.col("pred").alias("pred_saved"))
     model.write().overwrite().save(f"{out_dir}/pipeline")
     other = spark.newSession()
-    loaded_model = PipelineModel.load(f"{out_dir}/pipeline")
+    loaded_model = PipelineModel.read().session(other).load(f"{out_dir}/pipeline")
     loaded = M.score(loaded_model, read_table(other, data_dir, CREDIT), ["app_id"]).select(
         "app_id", F.col("prob").alias("prob_loaded"), F.col("pred").alias("pred_loaded"))
     loaded.write.mode("overwrite").parquet(f"{out_dir}/loaded_scores")
@@ -147,6 +148,39 @@ def tune_logistic_c(spark: SparkSession, data_dir: str, out_dir: str | None = No
                                  "c double, cv_accuracy double, chosen boolean")
 
 
+LEARNER_GRID = (
+    *[Setting("forest", i, trees=t, depth=d) for i, (t, d) in enumerate([(100, None), (100, 12), (200, None), (200, 12)], 1)],
+    *[Setting("knn", i, neighbours=k) for i, k in enumerate([3, 5], 1)],
+    *[Setting("boosted", i, trees=t, depth=d) for i, (t, d) in enumerate([(50, 3), (50, 6), (100, 3), (100, 6)], 1)],
+)
+
+
+def tune_learners(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...] = LEARNER_GRID,
+                  out_dir: str | None = None) -> DataFrame:
+    """3-fold cross-validated accuracy of every forest, neighbour and boosted setting.
+
+    The best setting of each model (the first on ties) is refitted on all
+    training rows and saved; nearest neighbours are saved as their preparation
+    and the prepared rows that they are looked up in.
+    """
+    out_dir = out_dir or run_folder(spark, "tune_learners")
+    train, _ = credit_split(spark, data_dir)
+    accuracy = tuning.cross_validate(_stratified_folds(train), CREDIT_SPEC, grid, "app_id", TUNING_FOLDS)
+    chosen = {}
+    for s in sorted(grid, key=lambda s: (-accuracy[s], s.number)):
+        chosen.setdefault(s.model, s)
+    for name, s in chosen.items():
+        if name == "knn":
+            preparation = M.fit_preparation(train, CREDIT_SPEC)
+            preparation.write().save(f"{out_dir}/knn_preparation")
+            neighbours.keyed_features(preparation.transform(train), "app_id").write.parquet(f"{out_dir}/knn_rows")
+        else:
+            M.fit_pipeline(train, CREDIT_SPEC, tuning.tree_learner(s), key="app_id").write().save(f"{out_dir}/{name}")
+    return spark.createDataFrame(
+        [(s.model, s.number, s.trees, s.depth, s.neighbours, accuracy[s], chosen[s.model] == s) for s in grid],
+        "model string, setting int, trees int, depth int, neighbours int, cv_accuracy double, chosen boolean")
+
+
 QUICK_CANDIDATES = ("logistic", "forest", "boosted")
 FULL_CANDIDATES = QUICK_CANDIDATES + ("naive_bayes", "knn")
 
@@ -158,8 +192,6 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
     A failing candidate gets its error text and ranks last; the best model
     is saved with its preparation.
     """
-    from equiaudit.ml import neighbours
-
     out_dir = out_dir or run_folder(spark, "train_leaderboard")
     train, test = credit_split(spark, data_dir)
     names = QUICK_CANDIDATES if mode == "quick" else FULL_CANDIDATES
@@ -175,7 +207,6 @@ def train_leaderboard(spark: SparkSession, data_dir: str, mode: str = "quick",
                 models[name] = M.fit_pipeline(train, CREDIT_SPEC, learner, key="app_id")
                 scored = _scored_test(models[name], test)
             m = perf.binary_classification_metrics(scored).first()
-            neighbours.release_cache()
             results.append((name, i, m.accuracy, m.f1_weighted, m.score, None))
         except Exception as exc:
             results.append((name, i, None, None, None, f"{type(exc).__name__}: {exc}"))
@@ -252,12 +283,10 @@ def r_squared(scored: DataFrame) -> float:
 
 
 def _knn_job(spark: SparkSession, data_dir: str, exact: bool, job: str) -> DataFrame:
-    from equiaudit.ml import neighbours
     out_dir = run_folder(spark, job)
     train, test = credit_split(spark, data_dir)
     neighbours.knn_scores(train, test, CREDIT_SPEC, "app_id", exact=exact).write.mode("overwrite").parquet(
         f"{out_dir}/scores")
-    neighbours.release_cache()
     return spark.read.parquet(f"{out_dir}/scores")
 
 

@@ -125,6 +125,33 @@ def csv_fields(text: Column, null_tokens: Sequence[str] = SCREENING_NULL_TOKENS,
     return F.transform(F.split(F.array_join(pieces, '"'), FIELD_MARK, -1), clean)
 
 
+#: Columns that tell where a line comes from; a header cannot name its own columns so.
+LINE_COLUMNS = ("file_name", "line_no")
+
+
+def column_names(header: Column) -> Column:
+    """Distinct names from the fields of a header line, whatever it holds.
+
+    An unnamed column is called after its place (``Unnamed: 2``, from 0), and a
+    name that is taken, in upper or lower case, gets the next free number (``age.1``).
+    """
+    def add(names: Column, field: Column) -> Column:
+        name = F.coalesce(field, F.concat(F.lit("Unnamed: "), F.size(names) - len(LINE_COLUMNS)))
+        ways = F.concat(F.array(name), F.transform(
+            F.sequence(F.lit(1), F.size(names)), lambda n: F.concat(name, F.lit("."), n)))
+        taken = F.transform(names, F.lower)
+        return F.concat(names, F.slice(F.filter(ways, lambda w: ~F.array_contains(taken, F.lower(w))), 1, 1))
+
+    start = F.array(*map(F.lit, LINE_COLUMNS))
+    return F.aggregate(header, start, add, lambda names: F.slice(names, len(LINE_COLUMNS) + 1, F.size(names)))
+
+
+def field_of(name: str) -> Column:
+    """The value of the named column in a line with ``names`` and ``values``; null if its file has no such column."""
+    place = F.array_position(F.transform("names", F.lower), name.lower())
+    return F.get("values", place.cast("int") - 1)
+
+
 def headed_csv_lines(lines: DataFrame, prefix: str, null_tokens: Sequence[str] = SCREENING_NULL_TOKENS,
                      trim: bool = True) -> tuple[DataFrame, DataFrame]:
     """Data lines of CSV files with a header line, each with its file's field names.
@@ -136,7 +163,7 @@ def headed_csv_lines(lines: DataFrame, prefix: str, null_tokens: Sequence[str] =
     files = lines.filter(F.col("file_name").startswith(prefix))
     headers = files.filter(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("_header"),
-        csv_fields(F.col("text")).alias("names"))
+        column_names(csv_fields(F.col("text"))).alias("names"))
     data = files.filter((F.col("line_no") > 1) & (F.trim(F.col("text")) != "")).join(
         headers, "file_name").filter(F.trim(F.col("text")) != F.trim(F.col("_header")))
     data = data.select(
@@ -156,12 +183,10 @@ def parse_screening_csv(lines: DataFrame, prefix: str = "screenings/") -> Parsed
     days_b_screening_arrest is DOUBLE; the rest stay text.
     """
     data, _ = headed_csv_lines(lines, prefix)
-    by_name = F.map_from_arrays(F.col("names"), F.col("values"))
-    staged = data.select("file_name", "line_no", "text", "names", "values",
-                         F.when(F.size("names") == F.size("values"), by_name).alias("_m"))
+    staged = data.select("file_name", "line_no", "text", "names", "values")
 
     def field(name: str) -> Column:
-        return F.element_at(F.col("_m"), F.lit(name))
+        return F.when(F.size("names") == F.size("values"), field_of(name))
 
     reasons = [F.when(F.size("names") != F.size("values"), F.concat(
         F.lit("expected "), F.size("names").cast("string"), F.lit(" fields, found "),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from equiaudit.ml import models as M
 from equiaudit.ml import neighbours
-from equiaudit.ml.explain import linear_shapley
+from equiaudit.ml.explain import linear_shapley, sampled_shapley
+from equiaudit.ml.tuning import Setting, tree_learner
 from equiaudit.operators import performance as perf, sampling
 from equiaudit.plans import credit, explain, mitigation, models
 
@@ -121,6 +125,71 @@ def test_exact_neighbours_match_brute_force(spark, fitted):
         assert scored[app].prob == pytest.approx(y[nearest].mean())
 
 
+def test_neighbours_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_PART", 30)
+    monkeypatch.setattr(neighbours, "QUERY_PART", 20)
+    draw = np.random.default_rng(1)
+    # Few distinct places, so that many distances are equal.
+    x, q = draw.integers(0, 4, (700, 3)).astype(float), draw.integers(0, 4, (90, 3)).astype(float)
+    train = spark.createDataFrame([(i, i % 2, v) for i, v in enumerate(x.tolist())], "t_key long, t_y int, f array<double>")
+    test = spark.createDataFrame(list(enumerate(q.tolist())), "q_key long, f array<double>")
+    rows = neighbours.neighbours(train, test, 5).collect()
+    for i, point in enumerate(q):
+        nearest = np.lexsort((np.arange(len(x)), ((x - point) ** 2).sum(axis=1)))[:5]
+        assert [r.t_key for r in sorted((r for r in rows if r.q_key == i), key=lambda r: r["rank"])] == nearest.tolist()
+    assert len(neighbours.neighbours(train.limit(3), test, 5).collect()) == 270
+    assert neighbours.neighbours(train.limit(0), test, 5).count() == 0
+
+
+def test_sampled_attributions_match_exact_values(spark, small_dir):
+    spec = M.FeatureSpec(("duration", "credit_amount", "age"), ("checking_account",), ("duration", "credit_amount", "age", "checking_account"))
+    train, test = models.credit_split(spark, small_dir)
+    preparation, fitted = M.fit_learners(train, spec, {"forest": M.forest(), "boosted": M.boosted(M.BOOSTED_QUICK)}, "app_id")
+    rows = {n: preparation.transform(part).select("app_id", "features").orderBy("app_id") for n, part in (("train", train), ("test", test.limit(20)))}
+    got = {(r.model, r.app_id, r.feature): r for r in sampled_shapley(fitted, rows["train"], rows["test"], "app_id", spec.order, 64).collect()}
+    x, z = (np.array([r.features.toArray() for r in rows[n].collect()]) for n in ("test", "train"))
+    ids = [r.app_id for r in rows["test"].collect()]
+    subsets = [[i for i in range(4) if mask >> i & 1] for mask in range(16)]
+    data = []
+    for a, own in enumerate(x):
+        for mask, subset in enumerate(subsets):
+            mixed = z.copy()
+            mixed[:, subset] = own[subset]
+            data += [(a, mask, Vectors.dense(v)) for v in mixed]
+    games = spark.createDataFrame(data, ["a", "mask", "features"])
+    for name, model in fitted.items():
+        worth = {(r.a, r.mask): r.p for r in model.transform(games).groupBy("a", "mask").agg(F.avg(M.positive_probability()).alias("p")).collect()}
+        for i, feature in enumerate(spec.order):
+            errors = []
+            for a, app in enumerate(ids):
+                exact = sum((worth[a, mask | 1 << i] - worth[a, mask]) / (4 * math.comb(3, len(subsets[mask])))
+                            for mask in range(16) if not mask >> i & 1)
+                errors.append(got[name, app, feature].phi - exact)
+            assert np.sqrt(np.mean(np.square(errors))) < 0.05
+        for app in ids:
+            own = [got[name, app, f] for f in spec.order]
+            assert own[0].base + sum(r.phi for r in own) == pytest.approx(own[0].prob, abs=1e-9)
+
+
+def test_learner_tuning_against_one_fold(spark, small_dir, tmp_path):
+    grid = (Setting("forest", 1, trees=5, depth=4), Setting("forest", 2, trees=5), Setting("knn", 1, neighbours=3),
+            Setting("knn", 2, neighbours=5), Setting("boosted", 1, trees=2, depth=3), Setting("boosted", 2, trees=5, depth=3))
+    rows = {(r.model, r.setting): r for r in models.tune_learners(spark, small_dir, grid, str(tmp_path)).collect()}
+    assert [sum(r.chosen for r in rows.values() if r.model == m) for m in ("forest", "knn", "boosted")] == [1, 1, 1]
+    train, _ = models.credit_split(spark, small_dir)
+    folded = models._stratified_folds(train)
+    parts = [(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f)) for f in range(3)]
+    right = lambda scored: scored.agg(F.avg((F.col("pred") == F.col("y")).cast("double"))).first()[0]
+    for s in grid:
+        if s.model == "knn":
+            found = [right(neighbours.knn_scores(a, b, models.CREDIT_SPEC, "app_id", s.neighbours)) for a, b in parts]
+        else:
+            found = [right(M.score(M.fit_pipeline(a, models.CREDIT_SPEC, tree_learner(s), "app_id"), b, ["y"])) for a, b in parts]
+        assert rows[s.model, s.number].cv_accuracy == pytest.approx(np.mean(found)), s
+    assert PipelineModel.load(f"{tmp_path}/boosted").stages[-1].getNumTrees in (2, 5)
+    assert spark.read.parquet(f"{tmp_path}/knn_rows").count() == train.count()
+
+
 def test_tuning_chooses_one(spark, small_dir):
     rows = models.tune_logistic_c(spark, small_dir).collect()
     assert sum(r.chosen for r in rows) == 1 and {r.c for r in rows} == {0.1, 1.0}

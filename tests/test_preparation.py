@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.pipeline import PipelineModel
 from pyspark.sql import functions as F
@@ -96,3 +97,17 @@ def test_prep_reload_scores_identically(spark, mid_dir):
     a = pm.transform(rows).select("screening_id", "age", "race").orderBy("screening_id").collect()
     b = again.transform(rows).select("screening_id", "age", "race").orderBy("screening_id").collect()
     assert a == b
+
+
+def test_medians_and_ranks_of_distinct_values(spark):
+    draw = np.random.default_rng(9)
+    columns = [draw.normal(size=5001) * 10.0 ** draw.integers(-300, 300, 5001), draw.normal(size=5001), np.repeat(7.0, 5001),
+               np.r_[draw.integers(0, 3, 5000), 1e18]]
+    rows = [(*map(float, r), None) for r in zip(*columns)] + [(None, 5.0, 7.0, float("nan"), None)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5)
+    expected = [np.median(columns[0]), np.median(np.r_[columns[1], 5.0]), 7.0, np.median(columns[3])]
+    got = prepare.column_medians(frame, list("abcde"))
+    assert [got[c] for c in "abcd"] == pytest.approx(expected, rel=1e-15) and got["e"] is None
+    placed = prepare.ranked(frame.select("b").where("b is not null").distinct(), ["b"]).collect()
+    assert [r.b for r in sorted(placed, key=lambda r: r.place)] == sorted(r.b for r in placed)
+    assert sorted(r.place for r in placed) == list(range(len(placed)))

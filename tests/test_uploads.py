@@ -104,3 +104,20 @@ def test_write_table_round_trip(spark, mid_dir):
     assert not diff_rows([tuple(r) for r in again.collect()], expected)
     assert first_count == len(expected)
     assert os.path.isdir(os.path.join(out, "audit_summary_json"))
+
+
+def test_headers_with_unnamed_and_repeated_columns(spark, tmp_path):
+    # Invented upload lines for the test.
+    rows = [(1, "screenings/a.csv", 1, HEADER), (2, "screenings/a.csv", 2, "1,25,F,Other,Male,0,-1.0,3,0,Low"),
+            (3, "screenings/b.csv", 1, "ID,,age,Age,,file_name,a.b,`x`"), (4, "screenings/b.csv", 2, "7,u,30,31,w,f,1.5,8")]
+    _lines(spark, rows).write.parquet(f"{tmp_path}/raw_lines.parquet")
+    table = uploads.read_uploaded_csv(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert {"Unnamed: 1", "Unnamed: 4", "file_name.1", "a.b", "`x`"} < set(table.columns)
+    first, second = table.orderBy("file_name").collect()
+    by_name = {k.lower(): v for k, v in second.asDict().items()}
+    assert first["id"] == 1 and first["age"] == 25 and first["Unnamed: 1"] is None
+    assert [by_name[c] for c in ("id", "unnamed: 1", "age", "age.1", "unnamed: 4", "file_name.1", "a.b", "`x`")] == [
+        7, "u", 30, 31, "w", "f", 1.5, 8]
+    table.write.parquet(f"{tmp_path}/table")
+    loaded = {r.screening_id: r.age for r in raw_text.parse_screening_csv(_lines(spark, rows)).rows.collect()}
+    assert loaded == {1: 25, 7: 30}
