@@ -141,6 +141,13 @@ def test_neighbours_in_many_parts(spark, monkeypatch):
     assert neighbours.neighbours(train.limit(0), test, 5).count() == 0
 
 
+def test_approximate_neighbours_mostly_agree(spark, mid_dir):
+    exact = {r.app_id: r.pred for r in models.knn_credit_scores(spark, mid_dir).collect()}
+    rows = models.approx_knn_credit_scores(spark, mid_dir).collect()
+    assert {r.app_id for r in rows} == set(exact) and all((5 * r.prob) % 1 in (0, pytest.approx(0), pytest.approx(1)) for r in rows)
+    assert np.mean([r.pred == exact[r.app_id] for r in rows]) >= 0.95
+
+
 def test_sampled_attributions_match_exact_values(spark, small_dir):
     spec = M.FeatureSpec(("duration", "credit_amount", "age"), ("checking_account",), ("duration", "credit_amount", "age", "checking_account"))
     train, test = models.credit_split(spark, small_dir)
