@@ -83,6 +83,26 @@ def binary_classification_metrics(df: DataFrame, label: str = "y", pred: str = "
         ((acc + weighted) / 2).alias("score"))
 
 
+def class_metrics(df: DataFrame, label: str = "y", pred: str = "pred", by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy, support-weighted F1 and their mean over any number of classes.
+
+    Per class, F1 = 2 tp / (rows of the class + rows predicted as it).
+    """
+    cells = df.groupBy(*by, label, pred).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    hit = F.when(F.col(label) == F.col(pred), F.col("n")).otherwise(none)
+    sides = F.array(
+        F.struct(F.col(label).alias("class"), F.col("n").alias("support"), none.alias("predicted"), hit.alias("tp")),
+        F.struct(F.col(pred).alias("class"), none.alias("support"), F.col("n").alias("predicted"), none.alias("tp")))
+    per_class = cells.select(*by, F.inline(sides)).groupBy(*by, "class").agg(
+        *[F.sum(c).alias(c) for c in ("support", "predicted", "tp")])
+    f1 = 2 * F.col("tp") / (F.col("support") + F.col("predicted"))
+    return per_class.groupBy(*by).agg(
+        F.sum("support").alias("n_rows"), (F.sum("tp") / F.sum("support")).alias("accuracy"),
+        (F.sum(F.col("support") * f1) / F.sum("support")).alias("f1_weighted"),
+    ).withColumn("score", (F.col("accuracy") + F.col("f1_weighted")) / 2)
+
+
 def regression_metrics(df: DataFrame, label: str, prediction: str,
                        by: Sequence[str] = ()) -> DataFrame:
     """R-squared and RMSE; R-squared is null when every label is equal."""
