@@ -270,3 +270,47 @@ SELECT p.t_male, p.t_female, p.accuracy, p.di,
            AND (ABS(1 - o.di) < ABS(1 - p.di) OR o.accuracy > p.accuracy)) AS on_frontier
 FROM pairs p
 """
+
+MONTHLY_THRESHOLD_POLICY = "WITH " + AUDITED_CTE + """,
+scored AS (
+  SELECT model_id, CAST(date_trunc('month', decided_at) AS DATE) AS month, sex, score, pred, y
+  FROM audited WHERE score IS NOT NULL),
+months AS (
+  SELECT model_id, month FROM (SELECT DISTINCT model_id, month FROM scored)
+  QUALIFY month > MIN(month) OVER (PARTITION BY model_id)),
+grid AS (SELECT 0.1::DOUBLE + 0.8::DOUBLE * i / 49 AS t FROM range(50) r(i)),
+per_t AS (
+  SELECT m.model_id, m.month, s.sex, g.t, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE s.score >= g.t) AS sel,
+         COUNT(*) FILTER (WHERE (s.score >= g.t) = (s.y = 1)) AS correct
+  FROM months m JOIN scored s ON s.model_id = m.model_id AND s.month < m.month CROSS JOIN grid g
+  GROUP BY m.model_id, m.month, s.sex, g.t),
+pairs AS (
+  SELECT m.model_id, m.month, m.t AS t_male, f.t AS t_female,
+         CAST(m.correct + f.correct AS DOUBLE) / (m.n + f.n) AS accuracy,
+         (CAST(f.sel AS DOUBLE) / f.n) / (CAST(m.sel AS DOUBLE) / m.n) AS di
+  FROM per_t m JOIN per_t f ON m.model_id = f.model_id AND m.month = f.month
+  WHERE m.sex = 'Male' AND f.sex = 'Female' AND m.sel > 0),
+losses AS (
+  SELECT *, ROUND(MAX(accuracy) OVER (PARTITION BY model_id, month) - accuracy, 12) AS loss FROM pairs),
+chosen AS (
+  SELECT model_id, month, t_male, t_female FROM losses WHERE loss <= 0.02
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY model_id, month
+                             ORDER BY ROUND(ABS(1 - di), 12), loss, t_male, t_female) = 1),
+applied AS (
+  SELECT s.*, c.t_male, c.t_female,
+         CAST(s.score >= CASE s.sex WHEN 'Male' THEN c.t_male ELSE c.t_female END AS INT) AS new_pred
+  FROM scored s JOIN months m ON s.model_id = m.model_id AND s.month = m.month
+  LEFT JOIN chosen c ON s.model_id = c.model_id AND s.month = c.month),
+rates AS (
+  SELECT model_id, month, COUNT(*) AS n, t_male, t_female,
+         AVG(CAST(pred = y AS INT)) AS accuracy_before, AVG(CAST(new_pred = y AS INT)) AS accuracy_after,
+         AVG(pred) FILTER (WHERE sex = 'Male') AS male_before, AVG(pred) FILTER (WHERE sex = 'Female') AS female_before,
+         AVG(new_pred) FILTER (WHERE sex = 'Male') AS male_after,
+         AVG(new_pred) FILTER (WHERE sex = 'Female') AS female_after
+  FROM applied GROUP BY model_id, month, t_male, t_female)
+SELECT model_id, month, n, t_male, t_female, accuracy_before, accuracy_after,
+       CASE WHEN male_before > 0 THEN female_before / male_before END AS di_before,
+       CASE WHEN male_after > 0 THEN female_after / male_after END AS di_after
+FROM rates
+"""

@@ -73,5 +73,6 @@ def expected_sql() -> dict[str, str]:
         "report_summary": decisions_sql.MITIGATION_REPORT_SUMMARY,
         "report_subgroups": decisions_sql.MITIGATION_REPORT_SUBGROUPS,
         "report_verdict": decisions_sql.MITIGATION_REPORT_VERDICT,
+        "threshold_policy_job": decisions_sql.MONTHLY_THRESHOLD_POLICY,
         "threshold_sweep": decisions_sql.THRESHOLD_PAIR_SWEEP,
     }
