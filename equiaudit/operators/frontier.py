@@ -1,8 +1,7 @@
 """Fairness-accuracy frontiers over candidate tables.
 
-Candidates are aggregated rows (models, months, threshold pairs), so the
-ordered windows here run over a table whose size is set by the number of
-candidates, not by the data.
+Candidates are aggregated rows (models, months, threshold pairs).  The best
+accuracy before each one is carried from range to range of their order.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equiaudit.operators.ordered import max_before
+
 
 def skyline_flags(candidates: DataFrame, gap: str, accuracy: str, tie: Sequence[str],
                   flag: str = "on_frontier", by: Sequence[str] = ()) -> DataFrame:
@@ -22,10 +23,9 @@ def skyline_flags(candidates: DataFrame, gap: str, accuracy: str, tie: Sequence[
     accurate, so no kept point is beaten by one with a lower or equal gap.
     """
     order = [F.asc(gap), F.desc(accuracy)] + [F.asc(t) for t in tie]
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    best_before = F.max(F.col(accuracy)).over(w)
-    return candidates.withColumn(
-        flag, best_before.isNull() | (F.col(accuracy) > best_before))
+    best_before = F.col("_best_before")
+    return max_before(candidates, order, accuracy, "_best_before", by).withColumn(
+        flag, best_before.isNull() | (F.col(accuracy) > best_before)).drop("_best_before")
 
 
 def non_dominated_flags(candidates: DataFrame, cost: str, accuracy: str,

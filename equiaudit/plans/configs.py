@@ -23,15 +23,15 @@ from equiaudit.sources.tables import (
 )
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> dict[str, tuple[Callable[[], DataFrame], dict[str, str]]]:
-    """Per table: how to prepare it, and how stored target names map to prepared columns."""
+def _prepared(spark: SparkSession, data_dir: str) -> dict[str, tuple[Callable[[set], DataFrame], dict[str, str]]]:
+    """Per table: how to prepare the columns that its audits need, and how stored target names map to prepared columns."""
     return {
-        CENSUS: (lambda: prepare_income(read_table(spark, data_dir, CENSUS)), {}),
-        SCREENINGS: (lambda: prepare_recidivism(read_table(spark, data_dir, SCREENINGS)),
+        CENSUS: (lambda _: prepare_income(read_table(spark, data_dir, CENSUS)), {}),
+        SCREENINGS: (lambda _: prepare_recidivism(read_table(spark, data_dir, SCREENINGS)),
                      {"is_recid": "recidivism"}),
-        CREDIT: (lambda: prepare_credit(read_table(spark, data_dir, CREDIT)), {}),
-        DECISIONS: (lambda: decision_outcomes(read_table(spark, data_dir, DECISIONS),
-                                              read_table(spark, data_dir, CREDIT)), {}),
+        CREDIT: (lambda _: prepare_credit(read_table(spark, data_dir, CREDIT)), {}),
+        DECISIONS: (lambda columns: decision_outcomes(read_table(spark, data_dir, DECISIONS),
+                                                      read_table(spark, data_dir, CREDIT), tuple(sorted(columns))), {}),
     }
 
 
@@ -66,7 +66,8 @@ def config_cells(spark: SparkSession, data_dir: str, configs: list[dict]) -> Dat
             F.array(*[F.col(g).cast("string") for g in cfg["sensitive"]]).alias("group_key"),
             F.col(renames.get(cfg["target"], cfg["target"])).cast("double").alias("y"))
             for cfg in cfgs])
-        rows = make().select(F.explode(entries).alias("e")).select("e.config_id", "e.group_key", "e.y")
+        needed = {c for cfg in cfgs for c in (*cfg["sensitive"], renames.get(cfg["target"], cfg["target"]))}
+        rows = make(needed).select(F.explode(entries).alias("e")).select("e.config_id", "e.group_key", "e.y")
         parts.append(bias.outcome_cells(rows, ["group_key"], "y", by=["config_id"]))
     cells = parts[0]
     for p in parts[1:]:
