@@ -22,14 +22,17 @@ import json
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equiaudit.operators.prepare import imputation_values, impute
+from equiaudit.operators.prepare import imputation_values, impute, sorted_codes
+from equiaudit.session import run_folder
 
 UNSEEN_CODE = -1
 LITERAL_CATEGORIES = 1000
+#: Where a saved model keeps its long dictionaries.
+CATEGORIES_FOLDER = "categories"
 
 
 class _PrepParams(Params):
@@ -58,11 +61,8 @@ class TablePrep(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
         text = self.getOrDefault(self.textCols)
         fills = imputation_values(df, numeric, text)
         imputed = impute(df.select(*numeric, *text), fills, numeric, text)
-        codes = {}
-        if text:
-            row = imputed.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in text]).collect()[0]
-            codes = {c: list(row[c]) for c in text}
-        fitted = dict(numericCols=numeric, textCols=text, fills=json.dumps(fills), codes=json.dumps(codes))
+        codes, stored = _dictionaries(imputed, text)
+        fitted = dict(numericCols=numeric, textCols=text, fills=json.dumps(fills), codes=json.dumps(codes), stored=stored)
         stats = {}
         if self.getOrDefault(self.scale):
             encoded = TablePrepModel(scale=False, stats="{}", **fitted).transform(df.select(*numeric, *text))
@@ -72,21 +72,75 @@ class TablePrep(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
         return self._copyValues(TablePrepModel(scale=self.getOrDefault(self.scale), stats=json.dumps(stats), **fitted))
 
 
+def _dictionaries(df: DataFrame, text: list[str]) -> tuple[dict, str]:
+    """The sorted values of each short column, and the folder that holds the tables of the others."""
+    if not text:
+        return {}, ""
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                           for c in text])).alias("e")).select("e.*").distinct()
+    sizes = {r["column"]: r["n"] for r in values.groupBy("column").agg(F.count("value").alias("n")).collect()}
+    short = [c for c in text if sizes.get(c, 0) <= LITERAL_CATEGORIES]
+    codes = {}
+    if short:
+        row = df.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in short]).first()
+        codes = {c: list(row[c]) for c in short}
+    if len(short) == len(text):
+        return codes, ""
+    folder = run_folder(df.sparkSession, "categories")
+    for c in text:
+        if c not in codes:
+            sorted_codes(df, c).write.parquet(f"{folder}/{text.index(c)}")
+    return codes, folder
+
+
+class _ModelWriter(DefaultParamsWriter):
+    """Saves the stored dictionaries with the model, to another folder than it was loaded from."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        for place in self.instance.stored_places():
+            self.sparkSession.read.parquet(f"{self.instance.getOrDefault('stored')}/{place}").write.parquet(
+                f"{path}/{CATEGORIES_FOLDER}/{place}")
+
+
+class _ModelReader(DefaultParamsReader):
+    """Points a loaded model to the dictionaries beside it."""
+
+    def load(self, path: str) -> "TablePrepModel":
+        model = super().load(path)
+        return model._set(stored=f"{path}/{CATEGORIES_FOLDER}") if model.stored_places() else model
+
+
 class TablePrepModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fitted preparation: one projection over the raw columns."""
 
     fills = Param(Params._dummy(), "fills", "fill values as JSON", typeConverter=TypeConverters.toString)
     codes = Param(Params._dummy(), "codes", "sorted category values per text column as JSON",
                   typeConverter=TypeConverters.toString)
+    stored = Param(Params._dummy(), "stored", "folder of the dictionaries of columns with many values",
+                   typeConverter=TypeConverters.toString)
     stats = Param(Params._dummy(), "stats", "mean and deviation per column as JSON",
                   typeConverter=TypeConverters.toString)
 
     @keyword_only
     def __init__(self, *, numericCols=None, textCols=None, scale=True,
-                 fills="{}", codes="{}", stats="{}"):
+                 fills="{}", codes="{}", stored="", stats="{}"):
         super().__init__()
+        self._setDefault(stored="")
         self._set(**self._input_kwargs)
 
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
+    def stored_places(self) -> list[int]:
+        """Places, among the text columns, of those whose dictionary is a stored table."""
+        codes = json.loads(self.getOrDefault(self.codes))
+        return [i for i, c in enumerate(self.getOrDefault(self.textCols)) if c not in codes]
+
     def _transform(self, df: DataFrame) -> DataFrame:
         numeric = self.getOrDefault(self.numericCols)
         text = self.getOrDefault(self.textCols)
@@ -96,8 +150,9 @@ class TablePrepModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWri
         out = {c: F.coalesce(F.col(c).cast("double"), F.lit(fills[c]).cast("double")) for c in numeric}
         for c in text:
             filled = F.coalesce(F.col(c).cast("string"), F.lit(fills[c]))
-            if len(codes[c]) > LITERAL_CATEGORIES:
-                df = df.join(_value_table(df, c, codes[c]), filled == F.col(f"_value_{c}"), "left")
+            if c not in codes:
+                table = df.sparkSession.read.parquet(f"{self.getOrDefault(self.stored)}/{text.index(c)}")
+                df = df.join(table.toDF(f"_value_{c}", f"_code_{c}"), filled == F.col(f"_value_{c}"), "left")
                 code = F.col(f"_code_{c}")
             else:
                 code = _literal_code(filled, codes[c])
@@ -107,7 +162,7 @@ class TablePrepModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWri
         return df.select(*others, *[col.alias(c) for c, col in out.items()])
 
     def statistics(self) -> dict:
-        """The fitted fills, codes, means and deviations."""
+        """The fitted fills, codes (but for the stored dictionaries), means and deviations."""
         return {"fills": json.loads(self.getOrDefault(self.fills)),
                 "codes": json.loads(self.getOrDefault(self.codes)),
                 "stats": json.loads(self.getOrDefault(self.stats))}
@@ -120,10 +175,6 @@ def _literal_code(value: Column, values: list[str]) -> Column:
     return F.element_at(F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]), value)
 
 
-def _value_table(df: DataFrame, col: str, values: list[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], f"`_value_{col}` string, `_code_{col}` int")
-
-
 def _scaled(col: Column, mean: float | None, dev: float | None) -> Column:
     if mean is None or dev is None:
         return F.lit(None).cast("double")

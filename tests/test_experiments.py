@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from equiaudit.ml import models as M
@@ -115,8 +116,15 @@ def test_reweighed_model(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/verdict").count() == 1
 
 
-def test_preparation_of_many_categories(spark):
-    rows = spark.range(20_000).select(F.format_string("v%05d", "id").alias("name"), "id")
-    model = TablePrep(numericCols=[], textCols=["name"], scale=False).fit(rows)
-    coded = model.transform(rows.union(spark.createDataFrame([("new", -1)], "name string, id long")))
-    assert coded.where(F.col("name") != F.col("id")).count() == 0 and coded.count() == 20_001
+def test_preparation_of_many_categories(spark, tmp_path):
+    rows = spark.range(20_000).select(F.format_string("v%05d", "id").alias("name"), F.format_string("k%d", F.col("id") % 3).alias("kind"), "id")
+    model = TablePrep(textCols=["kind", "name"], scale=False).fit(rows)
+    assert model.statistics()["codes"] == {"kind": ["k0", "k1", "k2"]}
+    PipelineModel([model]).write().overwrite().save(str(tmp_path / "first"))
+    (tmp_path / "first").rename(tmp_path / "moved")
+    loaded = PipelineModel.load(str(tmp_path / "moved"))
+    loaded.write().save(str(tmp_path / "again"))
+    for m in (model, loaded, PipelineModel.load(str(tmp_path / "again"))):
+        coded = m.transform(rows.union(spark.createDataFrame([("new", "new", -1)], "name string, kind string, id long")))
+        assert coded.where((F.col("name") != F.col("id")) | (F.col("kind") != F.greatest(F.lit(-1), F.col("id") % 3))).count() == 0
+        assert coded.count() == 20_001
