@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from equiaudit.compare import diff_rows
-from equiaudit.operators import bias
+from equiaudit.operators import bias, datasets
 from equiaudit.plans import census, configs, decisions, screenings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -33,6 +35,20 @@ def test_decision_scan_reads_only_needed_columns(spark, small_dir):
     assert "notes" not in plan and "logged_at" not in plan
 
 
+LOG_JOBS = [
+    decisions.audited_decisions,
+]
+
+
+@pytest.mark.parametrize("job", LOG_JOBS, ids=[j.__name__ for j in LOG_JOBS])
+def test_log_partitions_grow_with_the_log(spark, small_dir, monkeypatch, job):
+    """No shuffle of single decisions leaves their number of partitions to the session's settings."""
+    monkeypatch.setattr(datasets, "DECISIONS_PER_PARTITION", 20)
+    parts = -(-spark.read.parquet(f"{small_dir}/decisions.parquet").count() // 20)
+    by_application = re.findall(r"Exchange hashpartitioning\(.*?app_id#\d+L?, (\d+)\)", _plan(job(spark, small_dir)))
+    assert by_application and set(by_application) == {str(parts)}
+
+
 def test_results_do_not_depend_on_partitioning(spark, mid_dir):
     rows = census.prepared_income(spark, mid_dir)
     a = bias.bias_summary(rows, ["sex", "race"], "income", 20, ifs_min_n=10).drop("spd_group").collect()
