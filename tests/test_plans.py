@@ -36,7 +36,7 @@ def test_decision_scan_reads_only_needed_columns(spark, small_dir):
 
 
 LOG_JOBS = [
-    decisions.audited_decisions,
+    decisions.audited_decisions, decisions.champion_challenger,
 ]
 
 
