@@ -141,6 +141,17 @@ def test_neighbours_in_many_parts(spark, monkeypatch):
     assert neighbours.neighbours(train.limit(0), test, 5).count() == 0
 
 
+def test_neighbour_search_broadcasts_only_group_sizes(spark):
+    rows = spark.range(300).select("id", F.array(F.rand(1), F.rand(2)).alias("f"))
+    members = rows.select(F.col("id").alias("t_key"), F.lit(1).alias("t_y"), "f", (F.col("id") % 3).cast("int").alias("cluster")).checkpoint()
+    queries = rows.select(F.col("id").alias("q_key"), F.col("f").alias("qf"), (F.col("id") % 3).cast("int").alias("cluster")).checkpoint()
+    parts = members.groupBy("cluster").agg(F.lit(1).alias("parts"))
+    found = neighbours._searched(members, queries, parts, 5)
+    assert len(found.collect()) == 1500
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+
+
 def test_approximate_neighbours_mostly_agree(spark, mid_dir):
     exact = {r.app_id: r.pred for r in models.knn_credit_scores(spark, mid_dir).collect()}
     rows = models.approx_knn_credit_scores(spark, mid_dir).collect()
