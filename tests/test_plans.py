@@ -38,6 +38,7 @@ def test_decision_scan_reads_only_needed_columns(spark, small_dir):
 LOG_JOBS = [
     decisions.audited_decisions, decisions.champion_challenger,
     decisions.monthly_ifs_significance,
+    decisions.monthly_parity,
 ]
 
 
