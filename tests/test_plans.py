@@ -39,6 +39,7 @@ LOG_JOBS = [
     decisions.audited_decisions, decisions.champion_challenger,
     decisions.monthly_ifs_significance,
     decisions.monthly_parity,
+    decisions.score_regression_metrics,
 ]
 
 
