@@ -40,6 +40,7 @@ LOG_JOBS = [
     decisions.monthly_ifs_significance,
     decisions.monthly_parity,
     decisions.score_regression_metrics,
+    decisions.branch_sex_disparity,
 ]
 
 
