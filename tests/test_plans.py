@@ -41,6 +41,7 @@ LOG_JOBS = [
     decisions.monthly_parity,
     decisions.score_regression_metrics,
     decisions.branch_sex_disparity,
+    decisions.classification_metrics_by_model,
 ]
 
 
