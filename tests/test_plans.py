@@ -42,6 +42,7 @@ LOG_JOBS = [
     decisions.score_regression_metrics,
     decisions.branch_sex_disparity,
     decisions.classification_metrics_by_model,
+    decisions.decision_group_counts,
 ]
 
 
