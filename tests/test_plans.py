@@ -43,6 +43,7 @@ LOG_JOBS = [
     decisions.branch_sex_disparity,
     decisions.classification_metrics_by_model,
     decisions.decision_group_counts,
+    decisions.model_group_audit,
 ]
 
 
