@@ -44,6 +44,7 @@ LOG_JOBS = [
     decisions.classification_metrics_by_model,
     decisions.decision_group_counts,
     decisions.model_group_audit,
+    decisions.demographic_parity_by_model,
 ]
 
 
