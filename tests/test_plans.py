@@ -45,6 +45,7 @@ LOG_JOBS = [
     decisions.decision_group_counts,
     decisions.model_group_audit,
     decisions.demographic_parity_by_model,
+    decisions.equal_opportunity_by_model,
 ]
 
 
