@@ -46,6 +46,7 @@ LOG_JOBS = [
     decisions.model_group_audit,
     decisions.demographic_parity_by_model,
     decisions.equal_opportunity_by_model,
+    decisions.kept_group_performance,
 ]
 
 
