@@ -159,6 +159,13 @@ def test_approximate_neighbours_mostly_agree(spark, mid_dir):
     assert np.mean([r.pred == exact[r.app_id] for r in rows]) >= 0.95
 
 
+def test_sampled_attributions_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, float(i % 2), Vectors.dense(i % 2, i % 3)) for i in range(40)], ["id", M.LABEL_COL, M.FEATURES_COL])
+    model = M.forest({"numTrees": 2, "maxDepth": 2}).fit(rows)
+    found = sampled_shapley({"forest": model}, rows, rows, "id", ["a", "b"], 4)
+    assert "SortMergeJoin [place" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sampled_attributions_match_exact_values(spark, small_dir):
     spec = M.FeatureSpec(("duration", "credit_amount", "age"), ("checking_account",), ("duration", "credit_amount", "age", "checking_account"))
     train, test = models.credit_split(spark, small_dir)
