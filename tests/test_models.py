@@ -152,6 +152,10 @@ def test_neighbour_search_broadcasts_only_group_sizes(spark):
     assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
 
 
+def test_exact_search_has_few_large_groups():
+    assert neighbours.pivot_count(400_000, exact=True) == 20
+
+
 def test_approximate_neighbours_mostly_agree(spark, mid_dir):
     exact = {r.app_id: r.pred for r in models.knn_credit_scores(spark, mid_dir).collect()}
     rows = models.approx_knn_credit_scores(spark, mid_dir).collect()
