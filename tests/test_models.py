@@ -163,6 +163,10 @@ def test_approximate_neighbours_mostly_agree(spark, mid_dir):
     assert np.mean([r.pred == exact[r.app_id] for r in rows]) >= 0.95
 
 
+def test_forests_keep_the_place_of_rows_in_their_trees(spark):
+    assert M.forest().getCacheNodeIds()
+
+
 def test_sampled_attributions_are_not_broadcast(spark):
     rows = spark.createDataFrame([(i, float(i % 2), Vectors.dense(i % 2, i % 3)) for i in range(40)], ["id", M.LABEL_COL, M.FEATURES_COL])
     model = M.forest({"numTrees": 2, "maxDepth": 2}).fit(rows)
