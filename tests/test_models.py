@@ -164,7 +164,7 @@ def test_approximate_neighbours_mostly_agree(spark, mid_dir):
 
 
 def test_forests_keep_the_place_of_rows_in_their_trees(spark):
-    assert M.forest().getCacheNodeIds()
+    assert M.forest().getCacheNodeIds() and M.forest_regressor("y").getCacheNodeIds()
 
 
 def test_sampled_attributions_are_not_broadcast(spark):
