@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiaudit.ml import models as M
+from equiaudit.ml.boosting import BoostedTrees
 from equiaudit.session import ensure_checkpoint_dir
 
 
@@ -59,7 +59,7 @@ def _column(kind: str, k: int) -> str:
 
 def _class_models(learner, rows: DataFrame, n_classes: int) -> list:
     """One model for all classes, or for a two-class learner one per class against the rest."""
-    if not isinstance(learner, GBTClassifier):
+    if not isinstance(learner, BoostedTrees):
         return [learner.fit(rows)]
     return [learner.copy({
         learner.labelCol: "_is_class", learner.predictionCol: _column("prediction", k),
@@ -86,4 +86,4 @@ def fit_classifiers(train: DataFrame, spec: M.FeatureSpec, label: str, classes:
     finally:
         train.unpersist()
     return {name: PipelineModel(stages=[*preparation.stages, *models, ClassScores(
-        classes=classes, perClass=isinstance(learners[name], GBTClassifier))]) for name, models in fitted.items()}
+        classes=classes, perClass=isinstance(learners[name], BoostedTrees))]) for name, models in fitted.items()}
