@@ -8,7 +8,7 @@ import pytest
 
 from equiaudit.compare import diff_rows
 from equiaudit.operators import bias, datasets
-from equiaudit.plans import census, configs, decisions, screenings
+from equiaudit.plans import census, configs, decisions, mitigation, screenings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -59,6 +59,13 @@ def test_log_partitions_grow_with_the_log(spark, small_dir, monkeypatch, job):
     assert by_application and set(by_application) == {str(parts)}
 
 
+def test_mitigation_reads_a_stored_split(spark, small_dir):
+    """The many passes over the train and test rows do not draw the split again."""
+    for part in mitigation.mitigation_rows(spark, small_dir):
+        plan = _plan(part)
+        assert part.count() and "FileScan" in plan and "Exchange" not in plan and "Window" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark, mid_dir):
     rows = census.prepared_income(spark, mid_dir)
     a = bias.bias_summary(rows, ["sex", "race"], "income", 20, ifs_min_n=10).drop("spd_group").collect()
